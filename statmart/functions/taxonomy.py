@@ -68,3 +68,19 @@ MART_COLUMNS = (
 
 # A monthly series is one (table, item code, area code, industry label).
 SERIES_KEY = ("stats_id", "tab_code", "area_code", "industry")
+
+# Spark DDL of the stored stage tables (column order is part of the contract).
+MONTHLY_DDL = "date string, item string, industry string, area string, value bigint, unit string"
+CLASSIFIED_DDL = (
+    "date string, item string, area string, middle_category_name string, large_category string, "
+    "middle_category bigint, value bigint, unit string"
+)
+SECTION_DIM_DDL = "large_category string, large_category_name string"
+MART_DDL = (
+    "date string, item string, area string, large_category string, large_category_name string, "
+    "middle_category bigint, middle_category_name string, value bigint, unit string"
+)
+SECTION_TOTALS_DDL = (
+    "stats_id string, tab_code string, area_code string, unit string, large_category string, "
+    "date string, value_sum bigint, divisions bigint, null_values bigint"
+)

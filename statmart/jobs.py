@@ -12,9 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart import context as CX
 from statmart.functions import labels as L
 from statmart.functions import periods as P
+from statmart.operators import classify as CL
+from statmart.operators import components as CC
+from statmart.operators import reports as R
+from statmart.operators import revisions as RV
+from statmart.operators import series as SE
+from statmart.operators import sketches as SK
 from statmart.operators import stages as S
+from statmart.operators import totals as T
+from statmart.plans import refresh as RF
+from statmart.sources import landing as LD
+from statmart.sources import responses as RS
+from statmart.sources import tables as TB
+from statmart.streaming import latest as SL
+from statmart.streaming import responses as SR
+from statmart.streaming.common import file_stream
 from statmart.sources.tables import read_source
 
 
@@ -176,3 +191,337 @@ def drop_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     from statmart.functions.taxonomy import OTHER, TOTALS
 
     return _label_map(spark, source_dir, "kept", lambda c: c.isNotNull() & ~c.isin(list(TOTALS) + [OTHER]))
+
+
+# -- revisions, totals and checks -------------------------------------------
+
+
+
+def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RV.latest_revision_monthly(_records(spark, source_dir))
+
+
+def latest_revision_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest landed revision of every series month."""
+    return _latest(spark, source_dir)
+
+
+def dedupe_raw_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw rows with their number of copies."""
+    return RV.dedupe_raw_records(_records(spark, source_dir))
+
+
+def section_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.section_monthly_totals(_latest(spark, source_dir))
+
+
+def service_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.service_monthly_totals(_latest(spark, source_dir))
+
+
+def total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.total_reconciliation(_latest(spark, source_dir))
+
+
+def subitem_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.subitem_consistency(_latest(spark, source_dir))
+
+
+def area_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.area_consistency(_latest(spark, source_dir))
+
+
+def division_share_of_section(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.division_share_of_section(_latest(spark, source_dir))
+
+
+# -- series analytics --------------------------------------------------------
+
+def missing_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SE.missing_months(_latest(spark, source_dir))
+
+
+def year_over_year_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SE.year_over_year_growth(_latest(spark, source_dir))
+
+
+def seasonal_adjustment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonally adjusted monthly series of every division and section.
+
+    Division series sum the latest values of a division code's labels;
+    section series are the section monthly totals.
+    """
+    latest = _latest(spark, source_dir)
+    key = ["stats_id", "tab_code", "area_code", "unit", "level", "code"]
+    divisions = (
+        T.classified_latest(latest).where(F.col("middle_category").isNotNull())
+        .groupBy("stats_id", "tab_code", "area_code", "unit", "middle_category", "date")
+        .agg(F.sum("value").alias("value"))
+        .select("stats_id", "tab_code", "area_code", "unit", F.lit("division").alias("level"),
+                F.col("middle_category").cast("string").alias("code"), "date", "value")
+    )
+    sections = T.section_monthly_totals(latest).select(
+        "stats_id", "tab_code", "area_code", "unit", F.lit("section").alias("level"),
+        F.col("large_category").alias("code"), "date", F.col("value_sum").alias("value"),
+    )
+    series = RV.with_valid_month(divisions.unionByName(sections))
+    return SE.seasonal_adjustment(series, key)
+
+
+def forecast_next_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SE.forecast_next_month(_latest(spark, source_dir))
+
+
+def approx_distinct_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SK.approx_distinct_series(_records(spark, source_dir))
+
+
+def approx_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SK.approx_value_quantiles(_latest(spark, source_dir))
+
+
+# -- reports ---------------------------------------------------------------------
+
+def label_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.label_catalog(_records(spark, source_dir))
+
+
+def unmapped_divisions_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    records = _records(spark, source_dir)
+    return R.unmapped_divisions_report(records, S.build_classified(S.build_monthly(records)))
+
+
+def spurious_headers_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.spurious_headers_report(_monthly(spark, source_dir))
+
+
+def section_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.section_name_conflicts(S.build_section_dim(_monthly(spark, source_dir)))
+
+
+def period_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.period_parse_failures(_records(spark, source_dir))
+
+
+def code_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.code_hierarchy_rollup(_records(spark, source_dir))
+
+
+def attach_section_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classified rows per section key and attached name (join fan-out)."""
+    monthly = _monthly(spark, source_dir)
+    return R.section_fan_out(S.build_classified(monthly), S.build_section_dim(monthly))
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.late_arrivals_report(_records(spark, source_dir))
+
+
+def request_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.request_coverage(read_source(spark, source_dir, "extract_requests"), _records(spark, source_dir))
+
+
+def table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.table_freshness(read_source(spark, source_dir, "stats_tables"), _records(spark, source_dir))
+
+
+def label_variant_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CC.label_variant_groups(_records(spark, source_dir))
+
+
+def classify_new_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CL.classify_new_labels(read_source(spark, source_dir, "label_reviews"), _records(spark, source_dir))
+
+
+# -- API answers -------------------------------------------------------------------
+
+
+
+def _responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "extract_responses")
+
+
+def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "extract_requests")
+
+
+def read_landed_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw extract rows parsed from every landed API answer."""
+    return RS.parse_landed(RS.landed_answers(_responses(spark, source_dir)))
+
+
+def validate_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validation of every API answer; bad answers are written to a
+    quarantine folder with their reason."""
+    validated = RS.validate_answers(_responses(spark, source_dir))
+    work = CX.new_work_dir(spark, "validate")
+    stored = f"{work}/validated"
+    validated.write.parquet(stored)
+    result = spark.read.parquet(stored)
+    RS.write_quarantine(result, f"{work}/quarantine")
+    return result.select("response_id", "request_id", "ok", "reason", "data_lines", "bad_lines")
+
+
+def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data lines of landed answers that cannot be loaded cleanly, written
+    to a quarantine folder and returned."""
+    bad = RS.quarantine_lines(RS.landed_answers(_responses(spark, source_dir)))
+    folder = f"{CX.new_work_dir(spark, 'quarantine')}/lines"
+    bad.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def read_stats_api(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each request's recorded answer: status, usability and body."""
+    return RS.read_stats_api(_requests(spark, source_dir), _responses(spark, source_dir))
+
+
+def extract_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every usable answer as one CSV file per request and report each
+    request's outcome."""
+    work = CX.new_work_dir(spark, "landing")
+    report = RS.extract_and_land(_requests(spark, source_dir), _responses(spark, source_dir), f"{work}/files")
+    report.write.parquet(f"{work}/report")
+    return spark.read.parquet(f"{work}/report").select("request_id", "status", "landed", "data_lines")
+
+
+def retry_failed_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RS.retry_failed_requests(_requests(spark, source_dir), _responses(spark, source_dir))
+
+
+def response_error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RS.response_error_summary(_responses(spark, source_dir))
+
+
+def refresh_from_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse landed answers and run the daily refresh over them."""
+    db = CX.new_database(spark, "from_answers")
+    return RF.refresh_from_responses(spark, _responses(spark, source_dir), db, CX.new_work_dir(spark, "answers"))
+
+
+# -- stored tables and refresh jobs ---------------------------------------------
+
+def _table(spark: SparkSession, purpose: str, name: str) -> str:
+    return f"`{CX.new_database(spark, purpose)}`.`{name}`"
+
+
+def load_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw records twice with overwrite; the table holds them once."""
+    t = _table(spark, "load_overwrite", "raw")
+    TB.load_overwrite(spark, _records(spark, source_dir), t)
+    TB.load_overwrite(spark, _records(spark, source_dir), t)
+    return TB.read_table(spark, t)
+
+
+def load_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw records twice by appending; the table holds them twice."""
+    t = _table(spark, "load_append", "raw")
+    TB.load_append(spark, _records(spark, source_dir), t)
+    TB.load_append(spark, _records(spark, source_dir), t)
+    return TB.read_table(spark, t)
+
+
+def table_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _table(spark, "row_count", "raw")
+    TB.load_overwrite(spark, _records(spark, source_dir), t)
+    return TB.table_row_count(spark, t)
+
+
+def read_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _table(spark, "read_table", "raw")
+    TB.replace_table(_records(spark, source_dir), t)
+    return TB.read_table(spark, t)
+
+
+def replace_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw records, then replace the table by its monthly rows."""
+    t = _table(spark, "replace_table", "staged")
+    TB.replace_table(_records(spark, source_dir), t)
+    TB.replace_table(S.build_monthly(spark.table(t)), t)
+    return TB.read_table(spark, t)
+
+
+def daily_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily full refresh over all raw records; returns the stored mart."""
+    return RF.daily_full_refresh(spark, _records(spark, source_dir), CX.new_database(spark, "daily"))
+
+
+def drop_staging_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which refresh tables exist after a refresh dropped its staging table."""
+    db = CX.new_database(spark, "drop_staging")
+    RF.daily_full_refresh(spark, _records(spark, source_dir), db)
+    return RF.tables_present(spark, db)
+
+
+def land_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the mart as CSV over an older landing; read back the new rows."""
+    folder = f"{CX.new_work_dir(spark, 'land_csv')}/mart"
+    LD.land_csv(_records(spark, source_dir).select("stats_id", "period"), folder)
+    monthly = _monthly(spark, source_dir)
+    LD.land_csv(S.build_mart(S.build_classified(monthly), S.build_section_dim(monthly), sort=False), folder)
+    return LD.read_landed_folder(spark, folder)
+
+
+def on_demand_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    db = CX.new_database(spark, "on_demand")
+    TB.load_append(spark, _records(spark, source_dir), f"`{db}`.`raw`")
+    return RF.on_demand_monthly(spark, f"`{db}`.`raw`", f"`{db}`.`monthly`")
+
+
+def load_append_and_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the raw records to a new raw table and report its row count."""
+    return RF.load_append_and_count(spark, _records(spark, source_dir), _table(spark, "append_count", "raw"))
+
+
+def refresh_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop the refresh after each of its steps in turn, restarting every
+    time, and return the mart of the run that completes."""
+    db = CX.new_database(spark, "restart")
+    records = _records(spark, source_dir)
+    for stop_at in RF.STEPS:
+        def stop(step: str, stop_at=stop_at) -> None:
+            if step == stop_at:
+                raise InterruptedError(f"stopped after {step}")
+
+        try:
+            RF.daily_full_refresh(spark, records, db, on_step=stop)
+        except InterruptedError:
+            pass
+    return RF.refresh_until_done(spark, records, db)
+
+
+def mart_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart of every statistical table, stored partitioned by table."""
+    path = f"{CX.new_work_dir(spark, 'mart_by_table')}/mart"
+    RF.store_mart_by_table(RF.mart_all_tables(_records(spark, source_dir)), path)
+    # Partition values are read back as text: table ids such as 0004100017
+    # must not turn into numbers.
+    from statmart.functions.taxonomy import MART_DDL
+
+    return spark.read.schema(f"{MART_DDL}, stats_id string").parquet(path).select("stats_id", *S.MART_COLUMNS)
+
+
+def mart_upsert_by_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge each landing day's rows into a keyed mart store."""
+    path = f"{CX.new_work_dir(spark, 'mart_upsert')}/store"
+    return RF.mart_upsert_by_landing(_records(spark, source_dir), path)
+
+
+# -- streams -----------------------------------------------------------------------
+
+def stream_responses_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = CX.new_work_dir(spark, "stream_answers")
+    stream = file_stream(spark, f"{source_dir.rstrip('/')}/extract_responses.parquet")
+    return SR.stream_responses_to_raw(stream, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint")
+
+
+def stream_latest_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = CX.new_work_dir(spark, "stream_latest")
+    stream = file_stream(spark, f"{source_dir.rstrip('/')}/stat_records.parquet")
+    return SL.stream_latest_monthly(stream, f"{work}/store", f"{work}/checkpoint")
+
+
+def stream_section_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = CX.new_work_dir(spark, "stream_totals")
+    stream = file_stream(spark, f"{source_dir.rstrip('/')}/stat_records.parquet")
+    return SL.stream_section_totals(stream, f"{work}/store", f"{work}/totals", f"{work}/checkpoint")

@@ -49,6 +49,10 @@ def select_roles(df: DataFrame, mapping: Mapping[str, str] | None = None) -> Dat
     the same result.  ``mapping`` maps role -> source column; roles it does
     not name are looked up through :func:`role_aliases`.
     """
+    return df.select(*[c.alias(r) for c, r in zip(_role_columns(df, mapping), ROLES)])
+
+
+def _role_columns(df: DataFrame, mapping: Mapping[str, str] | None) -> list[Column]:
     mapping = dict(mapping or {})
     present = set(df.columns)
     cols = []
@@ -61,8 +65,8 @@ def select_roles(df: DataFrame, mapping: Mapping[str, str] | None = None) -> Dat
         c = F.col(f"`{src}`")
         if role == "value":
             c = c.try_cast("bigint")
-        cols.append(c.alias(role))
-    return df.select(*cols)
+        cols.append(c)
+    return cols
 
 
 def project_output(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -100,13 +104,21 @@ def drop_totals(df: DataFrame, col: str = "industry", labels: Iterable[str] = TO
 
 # -- stage one: monthly ----------------------------------------------------
 
-def build_monthly(raw: DataFrame, sort: bool = False, mapping: Mapping[str, str] | None = None) -> DataFrame:
+def build_monthly(
+    raw: DataFrame, sort: bool = False, mapping: Mapping[str, str] | None = None, carry: Iterable[str] = ()
+) -> DataFrame:
     """raw -> monthly: keep monthly periods and turn them into YYYY-MM-01 text.
 
     Rows are kept one for one (repeats stay); nothing is validated.
+    ``carry`` names extra raw columns passed through in front (for example
+    ``stats_id`` when many tables are refreshed at once).
     """
-    df = keep_monthly(select_roles(raw, mapping))
-    out = df.select(P.period_date_text("period").alias("date"), *MONTHLY_COLUMNS[1:])
+    carry = list(carry)
+    roles = select_roles(raw, mapping)
+    if carry:
+        roles = raw.select(*carry, *[c.alias(r) for c, r in zip(_role_columns(raw, mapping), ROLES)])
+    df = keep_monthly(roles)
+    out = df.select(*carry, P.period_date_text("period").alias("date"), *MONTHLY_COLUMNS[1:])
     return sort_monthly(out) if sort else out
 
 
@@ -123,7 +135,7 @@ def with_classification(df: DataFrame, industry: str = "industry") -> DataFrame:
     return df.withColumn("large_category", L.section_of("middle_category"))
 
 
-def build_classified(monthly: DataFrame, sort: bool = False) -> DataFrame:
+def build_classified(monthly: DataFrame, sort: bool = False, carry: Iterable[str] = ()) -> DataFrame:
     """monthly -> classified: split labels into division code, name and section.
 
     Drops sub-items, NULL labels, headers and totals; keeps the residual
@@ -131,13 +143,13 @@ def build_classified(monthly: DataFrame, sort: bool = False) -> DataFrame:
     """
     df = with_classification(monthly.where(L.kept_after_subitems("industry")))
     df = df.where(F.col("middle_category").isNotNull() | (F.col("middle_category_name") == OTHER))
-    out = df.select(*CLASSIFIED_COLUMNS)
+    out = df.select(*carry, *CLASSIFIED_COLUMNS)
     return sort_by_division(out) if sort else out
 
 
 # -- stage three: section dimension ---------------------------------------
 
-def section_pairs(df: DataFrame, col: str = "industry") -> DataFrame:
+def section_pairs(df: DataFrame, col: str = "industry", carry: Iterable[str] = ()) -> DataFrame:
     """Distinct (raw first character, rest) of header candidates.
 
     The distinct is a partial and a final hash aggregate, so each executor
@@ -146,22 +158,23 @@ def section_pairs(df: DataFrame, col: str = "industry") -> DataFrame:
     c = F.col(col)
     return (
         df.where(L.kept_as_header_candidate(c))
-        .select(L.first_character(c).alias("first"), L.section_name(c).alias("large_category_name"))
+        .select(*carry, L.first_character(c).alias("first"), L.section_name(c).alias("large_category_name"))
         .distinct()
     )
 
 
-def build_section_dim(monthly: DataFrame) -> DataFrame:
+def build_section_dim(monthly: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """monthly -> section_dim: NFKC first character as key, rest as name.
 
     NFKC runs in Python, so it is applied after the distinct, to a handful of
     rows, and a second distinct merges keys that normalise alike.
     """
-    pairs = section_pairs(monthly)
+    carry = list(carry)
+    pairs = section_pairs(monthly, carry=carry)
     return (
-        pairs.select(L.normalize_nfkc("first").alias("large_category"), "large_category_name")
+        pairs.select(*carry, L.normalize_nfkc("first").alias("large_category"), "large_category_name")
         .distinct()
-        .select(*SECTION_DIM_COLUMNS)
+        .select(*carry, *SECTION_DIM_COLUMNS)
     )
 
 
@@ -185,23 +198,26 @@ def attach_section_names(
     on: str = "large_category",
     max_broadcast_rows: int = DIM_BROADCAST_MAX_ROWS,
     keys: Iterable[str] | None = None,
+    carry: Iterable[str] = (),
 ) -> DataFrame:
     """Left join facts to the section dimension on the section key.
 
     NULL and unmatched keys keep their row with a NULL name; a key with n
     names multiplies its facts n times.  Facts only carry the letters of the
     section ranges, so dimension rows with other keys can never match and
-    are dropped before the size check.
+    are dropped before the size check.  ``carry`` adds join keys (such as
+    ``stats_id``) that facts and dimension share.
     """
     keys = list(keys) if keys is not None else [letter for letter, _, _ in SECTION_RANGES]
     dim = dim.where(F.col(on).isin(keys))
     side, _ = sized_broadcast(dim, max_broadcast_rows)
-    return facts.join(side, on=on, how="left")
+    return facts.join(side, on=[*carry, on], how="left")
 
 
-def build_mart(classified: DataFrame, dim: DataFrame, sort: bool = True) -> DataFrame:
+def build_mart(classified: DataFrame, dim: DataFrame, sort: bool = True, carry: Iterable[str] = ()) -> DataFrame:
     """classified + section_dim -> mart, ordered by division code then date."""
-    out = attach_section_names(classified, dim).select(*MART_COLUMNS)
+    carry = list(carry)
+    out = attach_section_names(classified, dim, carry=carry).select(*carry, *MART_COLUMNS)
     return sort_mart(out) if sort else out
 
 
