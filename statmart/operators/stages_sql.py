@@ -86,3 +86,17 @@ SELECT c.date, c.item, c.area, c.large_category, d.large_category_name, c.middle
 FROM classified c LEFT JOIN dim d ON c.large_category = d.large_category
 ORDER BY c.middle_category NULLS FIRST, c.date NULLS FIRST
 """
+
+
+ROLE_COLUMNS = "SELECT item, industry, area, period, unit, value FROM stat_records"
+CODE_LABEL_PAIRS = "SELECT DISTINCT cat01_code, industry FROM stat_records"
+SORTED_MONTHLY = MONTHLY_ROWS + "ORDER BY industry NULLS FIRST, date NULLS FIRST"
+CLASSIFIED_BY_NAME = CLASSIFIED_ROWS + "ORDER BY middle_category_name NULLS FIRST"
+CLASSIFIED_BY_CODE = CLASSIFIED_ROWS + "ORDER BY middle_category NULLS FIRST"
+
+SECTION_FAN_OUT = f"""
+WITH classified AS ({CLASSIFIED_ROWS}), dim AS ({SECTION_DIMENSION})
+SELECT c.large_category, d.large_category_name, count(*) AS fact_rows
+FROM classified c LEFT JOIN dim d ON c.large_category = d.large_category
+GROUP BY ALL
+"""

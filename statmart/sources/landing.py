@@ -30,7 +30,9 @@ def land_csv(df: DataFrame, folder: str) -> str:
     and the empty string as a quoted empty field, so both read back as
     written."""
     version = f"{folder.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    # Spark's CSV writer trims spaces unless told otherwise; labels keep them.
     (df.write.mode("errorifexists").option("header", True).option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(version))
     return version
 
@@ -59,7 +61,8 @@ def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Unquoted empty fields are NULL; a quoted empty field is the empty
     # string, so the NULL marker must be something no field spells.
     return (spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8")
-            .option("escape", '"').option("nullValue", "\u0000").csv(version))
+            .option("escape", '"').option("nullValue", "\u0000")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(version))
 
 
 def as_text(df: DataFrame) -> DataFrame:
