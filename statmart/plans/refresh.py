@@ -135,9 +135,21 @@ def landing_batches(records: DataFrame) -> DataFrame:
     return m.select(*cols, utc_date("landed_at").cast("string").alias("batch"))
 
 
+def merge_landing_batch(batch: DataFrame, store_path: str) -> None:
+    """Merge one landing batch (rows of :func:`landing_batches`) into the
+    keyed mart store; merging it again changes nothing."""
+    latest_store.merge_batch(batch.drop("batch"), store_path, LATEST_KEY)
+
+
 def mart_upsert_by_landing(records: DataFrame, store_path: str) -> DataFrame:
-    """Merge every landing-day batch into the keyed mart store at
-    ``store_path`` and return its current rows, one per series month."""
-    latest_store.merge_batches(landing_batches(records), store_path, LATEST_KEY)
+    """Merge the landing-day batches of ``records`` into the keyed mart store
+    at ``store_path`` and return its rows, one per series month.
+
+    The merge keeps the latest revision per key, so folding all of the
+    batches in with one job gives exactly the table that merging them one
+    by one, in any order, would give (see ``latest_store``); one job keeps
+    the cost to a single pass however many landing days there are.
+    """
+    merge_landing_batch(landing_batches(records), store_path)
     spark = records.sparkSession
     return latest_store.read_latest(spark, store_path, LATEST_KEY).select(*MART_UPSERT_COLUMNS)

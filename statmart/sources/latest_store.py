@@ -1,12 +1,15 @@
 """A stored table that keeps the latest revision of every key.
 
-Each merged batch is stored as its own partition (``batch=<id>``) holding
-the batch's latest row per key.  Merging a batch again overwrites only that
-partition, so it is harmless; reading takes, per key, the row greatest by
-(landed_at, line_no, request_id) across partitions, so an older batch never
-overwrites a newer value whatever the merge order.  Any number of batches
-can be merged in one job, each still its own unit.  :func:`compact` folds
-the partitions into one when the table has accumulated many.
+Merging keeps, per key, the row greatest by (landed_at, line_no, request_id).
+That merge is a maximum, so it is idempotent (merging a batch again changes
+nothing), commutative (batches may come in any order; an older batch never
+overwrites a newer value) and associative (merging several batches in one
+job equals merging them one by one).
+
+The table is partitioned by a leading key column (``stats_id``).  A merge
+reads only the partitions its batch touches, folds the batch in, and
+replaces just those partitions; the merged rows are checkpointed first, so
+the write never reads the files it replaces.
 """
 
 from __future__ import annotations
@@ -14,35 +17,55 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from statmart.operators.revisions import REVISION_ORDER, latest_per_key
+from statmart.operators.revisions import latest_per_key
 
-BATCH = "batch"
+PARTITION = "stats_id"
 
 
-def merge_batches(df: DataFrame, path: str, key: Sequence[str], batch_col: str = BATCH) -> None:
-    """Merge the batches in ``df`` (told apart by ``batch_col``) into the
-    store at ``path``: each batch replaces its own partition only."""
-    carry = [c for c in df.columns if c not in key and c != batch_col]
-    reduced = latest_per_key(df, [*key, batch_col], carry)
-    (reduced.withColumnRenamed(batch_col, BATCH)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when the store holds at least one partition folder.  (A write in
+    dynamic partition mode leaves no ``_SUCCESS`` marker at the root.)"""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    return any(s.isDirectory() and s.getPath().getName().startswith(PARTITION + "=") for s in fs.listStatus(p))
 
 
-def read_latest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """The store's current rows: the latest revision of every key."""
-    # Partition values stay text, whatever they look like.
-    stored = spark.read.option("basePath", path).parquet(path).drop(BATCH)
-    carry = [c for c in stored.columns if c not in key]
-    return latest_per_key(stored, list(key), carry)
+def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The stored rows (one per key).  Partition values are read as text."""
+    return spark.read.schema(schema).parquet(path) if schema else _read_text_partitions(spark, path)
 
 
-def compact(spark: SparkSession, path: str, key: Sequence[str], into: str) -> None:
-    """Write the current rows of the store at ``path`` as a single batch of
-    a new store at ``into``."""
-    merge_batches(read_latest(spark, path, key).withColumn(BATCH, F.lit("compacted")), into, key)
+def _read_text_partitions(spark: SparkSession, path: str) -> DataFrame:
+    # Read the data files' own schema, and the partition column as text.
+    data_schema = spark.read.parquet(path).drop(PARTITION).schema
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_schema.fields)
+    return spark.read.schema(f"{ddl}, `{PARTITION}` string").parquet(path)
 
 
-__all__ = ["merge_batches", "read_latest", "compact", "REVISION_ORDER"]
+def merge_batch(batch: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Fold ``batch`` into the store at ``path`` (created when absent)."""
+    spark = batch.sparkSession
+    key = list(key)
+    if PARTITION not in key:
+        raise ValueError(f"the key must contain the partition column {PARTITION}")
+    carry = [c for c in batch.columns if c not in key]
+    reduced = latest_per_key(batch, key, carry)
+    if _exists(spark, path):
+        stored = read_store(spark, path).select(*batch.columns)
+        touched = reduced.select(PARTITION).distinct()
+        current = stored.join(touched, PARTITION, "left_semi")
+        merged = latest_per_key(current.unionByName(reduced), key, carry).checkpoint()
+    else:
+        merged = reduced
+    (merged.select(*[c for c in merged.columns if c != PARTITION], PARTITION)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
+
+
+def read_latest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+    """The store's current rows: the latest revision of every key."""
+    return read_store(spark, path)

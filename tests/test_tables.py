@@ -155,3 +155,18 @@ def test_upsert_keeps_latest_and_remerge_is_harmless(spark, scratch):
     out = RF.mart_upsert_by_landing(earlier, store)
     got = sorted((r.industry, r.value, r.middle_category) for r in out.collect())
     assert got == [("37通信業", 11, 37), ("38放送業", 7, 38)]
+
+
+def test_batches_merged_one_by_one_in_any_order_equal_one_merge(spark, sf001, scratch):
+    records = spark.read.parquet(os.path.join(sf001, "stat_records.parquet"))
+    batches = RF.landing_batches(records)
+    days = sorted(r.batch for r in batches.select("batch").distinct().collect())
+    groups = [days[i::3] for i in range(3)]
+    one_by_one = os.path.join(scratch, "one_by_one")
+    for g in (groups[2], groups[0], groups[1], groups[0]):
+        RF.merge_landing_batch(batches.where(F.col("batch").isin(g)), one_by_one)
+    all_at_once = RF.mart_upsert_by_landing(records, os.path.join(scratch, "all_at_once"))
+    from statmart.sources import latest_store
+
+    stored = latest_store.read_latest(spark, one_by_one, RF.LATEST_KEY).select(*RF.MART_UPSERT_COLUMNS)
+    assert _rows(stored) == _rows(all_at_once)
