@@ -26,9 +26,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_ascii_digit(ch: Column) -> Column:
+    # One character compared as text: only 0-9 lie between "0" and "9"
+    # (full-width digits sort far above).
+    return (ch >= F.lit("0")) & (ch <= F.lit("9"))
+
+
 def leading_code(c: Column | str) -> Column:
-    """The leading one or two ASCII digits as text, NULL when there are none."""
-    return F.regexp_substr(_col(c), F.lit("^[0-9]{1,2}"))
+    """The leading one or two ASCII digits as text, NULL when there are none.
+
+    Written with substring comparisons rather than a regular expression:
+    the optimizer copies this expression into every range test of
+    :func:`section_of` when it pushes a section filter down to the scan, so
+    it has to be cheap to evaluate many times per row.
+    """
+    c = _col(c)
+    first, second = F.substring(c, 1, 1), F.substring(c, 2, 1)
+    return F.when(
+        _is_ascii_digit(first),
+        F.when(_is_ascii_digit(second), F.substring(c, 1, 2)).otherwise(first),
+    )
 
 
 def remap_code(code: Column | str, corrections: Mapping[str, str] = CODE_CORRECTIONS) -> Column:
@@ -53,13 +70,23 @@ def division_name(c: Column | str, residual: str = OTHER) -> Column:
 
 
 def section_of(code: Column | str, ranges: Iterable[tuple[str, int, int]] = SECTION_RANGES) -> Column:
-    """Section letter of a division number through inclusive ranges, else NULL."""
+    """Section letter of a division number through inclusive ranges, else NULL.
+
+    The ranges are turned into one array indexed by code (built from
+    ``ranges`` here), so the code is read once per row instead of once per
+    range bound; the optimizer may copy this expression into pushed-down
+    filters, where a chain of range tests would multiply its cost.
+    """
     code = _col(code)
-    out = None
-    for letter, lo, hi in ranges:
-        cond = code.between(lo, hi)
-        out = F.when(cond, F.lit(letter)) if out is None else out.when(cond, F.lit(letter))
-    return out.otherwise(F.lit(None).cast("string"))
+    ranges = list(ranges)
+    hi = max(h for _, _, h in ranges)
+    letters = [None] * (hi + 1)
+    for letter, lo_b, hi_b in reversed(ranges):
+        for k in range(max(lo_b, 0), hi_b + 1):
+            letters[k] = letter
+    table = F.array(*[F.lit(x).cast("string") for x in letters])
+    inside = code.between(0, hi)
+    return F.when(inside, F.element_at(table, (code + 1).cast("int")))
 
 
 def first_character(c: Column | str) -> Column:
@@ -76,7 +103,7 @@ def section_name(c: Column | str) -> Column:
 
 def starts_with_digit(c: Column | str) -> Column:
     """True when the label starts with an ASCII digit (NULL for NULL)."""
-    return _col(c).rlike("^[0-9]")
+    return _is_ascii_digit(F.substring(_col(c), 1, 1))
 
 
 def is_subitem(c: Column | str, labels: Iterable[str] = SUBITEMS) -> Column:
