@@ -525,3 +525,20 @@ def stream_section_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     work = CX.new_work_dir(spark, "stream_totals")
     stream = file_stream(spark, f"{source_dir.rstrip('/')}/stat_records.parquet")
     return SL.stream_section_totals(stream, f"{work}/store", f"{work}/totals", f"{work}/checkpoint")
+
+
+# -- further analyses of revisions and divisions ------------------------------------
+
+def provisional_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Provisional figures next to the final figures that replaced them."""
+    return RV.provisional_revisions(_records(spark, source_dir))
+
+
+def division_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest values summed per two-digit division, table, item, area and month."""
+    return T.division_monthly_totals(_latest(spark, source_dir))
+
+
+def series_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Series values at least 100 times their series' median (unit slips)."""
+    return SE.series_outliers(_latest(spark, source_dir))

@@ -56,3 +56,30 @@ def dedupe_raw_records(records: DataFrame) -> DataFrame:
 def with_valid_month(df: DataFrame, date_col: str = "date") -> DataFrame:
     """Add ``month``: the date of ``date_col`` when it is a real calendar date."""
     return df.withColumn("month", P.date_text_to_date(date_col))
+
+
+def provisional_revisions(records: DataFrame) -> DataFrame:
+    """How far provisional figures move when their final value lands.
+
+    A landed line (request_id, line_no) first arrives provisional (period
+    ending in ``p``) and later again as final.  One grouped pass over the
+    narrow (request, line) columns takes the latest provisional and the
+    latest final version of each line; lines whose final landed after the
+    provisional give one row with both values.
+    """
+    m = monthly_records(records)
+    prov = P.is_provisional("period")
+    version = F.struct("landed_at", "value", "date", "stats_id", "tab_code", "area_code", "industry")
+    g = m.groupBy("request_id", "line_no").agg(
+        F.max(F.when(prov, version)).alias("p"), F.max(F.when(~prov, version)).alias("f")
+    )
+    g = g.where(F.col("p").isNotNull() & F.col("f").isNotNull() & (F.col("f.landed_at") > F.col("p.landed_at")))
+    revision = F.col("f.value") - F.col("p.value")
+    ratio = F.when(F.col("p.value") != 0, F.col("f.value").cast("double") / F.col("p.value").cast("double") - 1.0)
+    return g.select(
+        "request_id", "line_no", F.col("p.stats_id").alias("stats_id"), F.col("p.tab_code").alias("tab_code"),
+        F.col("p.area_code").alias("area_code"), F.col("p.industry").alias("industry"), F.col("p.date").alias("date"),
+        F.col("p.value").alias("provisional_value"), F.col("f.value").alias("final_value"),
+        revision.alias("revision"), ratio.alias("revision_ratio"),
+        (F.unix_micros(F.col("f.landed_at")) - F.unix_micros(F.col("p.landed_at"))).alias("_us"),
+    ).withColumn("days_to_final", F.floor(F.col("_us") / F.lit(86_400_000_000)).cast("int")).drop("_us")

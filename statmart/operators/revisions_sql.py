@@ -143,3 +143,32 @@ SELECT stats_id, tab_code, area_code, industry, date, item, area, unit, large_ca
        middle_category_name, value, landed_at
 FROM kept
 """
+
+PROVISIONAL_REVISIONS = f"""
+WITH m AS (SELECT *, {date_text('period')} AS date, coalesce(ends_with(period, 'p'), false) AS prov
+           FROM stat_records WHERE {fill(IS_MONTHLY, 'period')}),
+p AS (SELECT *, row_number() OVER (PARTITION BY request_id, line_no ORDER BY landed_at DESC) AS rn FROM m WHERE prov),
+f AS (SELECT *, row_number() OVER (PARTITION BY request_id, line_no ORDER BY landed_at DESC) AS rn FROM m WHERE NOT prov)
+SELECT p.request_id, p.line_no, p.stats_id, p.tab_code, p.area_code, p.industry, p.date,
+       p.value AS provisional_value, f.value AS final_value, f.value - p.value AS revision,
+       CASE WHEN p.value <> 0 THEN CAST(f.value AS DOUBLE) / CAST(p.value AS DOUBLE) - 1 END AS revision_ratio,
+       CAST((epoch_us(f.landed_at) - epoch_us(p.landed_at)) // 86400000000 AS INTEGER) AS days_to_final
+FROM p JOIN f ON p.request_id = f.request_id AND p.line_no = f.line_no
+WHERE p.rn = 1 AND f.rn = 1 AND f.landed_at > p.landed_at
+"""
+
+DIVISION_TOTALS = f"""
+WITH {_CLASSIFIED_LATEST}
+SELECT stats_id, tab_code, area_code, unit, middle_category, date, max(large_category) AS large_category,
+       sum(value) AS value_sum, count(*) AS labels, count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM kept WHERE middle_category IS NOT NULL GROUP BY stats_id, tab_code, area_code, unit, middle_category, date
+"""
+
+SERIES_OUTLIERS = f"""
+WITH {_DATED},
+d AS (SELECT *, median(abs(CAST(value AS DOUBLE))) OVER (PARTITION BY stats_id, tab_code, area_code, industry) AS series_median
+      FROM dated WHERE month IS NOT NULL AND value IS NOT NULL)
+SELECT stats_id, tab_code, area_code, industry, month, value, series_median,
+       abs(CAST(value AS DOUBLE)) / series_median AS ratio
+FROM d WHERE series_median > 0 AND abs(CAST(value AS DOUBLE)) / series_median >= 100
+"""

@@ -148,3 +148,19 @@ def forecast_next_month(latest: DataFrame, key=SERIES_KEY, drift_months: int = 3
         *key, month_from_index(F.col("hi") + 1).alias("month"), forecast.alias("forecast"),
         method.alias("method"), "last_value", "history_months",
     )
+
+
+def series_outliers(latest: DataFrame, key=SERIES_KEY, factor: float = 100.0) -> DataFrame:
+    """Values far outside their series: at least ``factor`` times the series'
+    median absolute value, the mark of a unit slip (a figure in the wrong
+    unit multiplies it by 1000).  The median is exact per series, whose size
+    is bounded by its months."""
+    df = dated_series(latest, require_value=True)
+    # A window over the series (NULL key parts group together) instead of a
+    # join back, so each series is shuffled once.
+    w = Window.partitionBy(*key)
+    joined = df.withColumn("series_median", F.median(F.abs(F.col("value")).cast("double")).over(w))
+    ratio = F.abs(F.col("value")).cast("double") / F.col("series_median")
+    return joined.where((F.col("series_median") > 0) & (ratio >= factor)).select(
+        *key, "month", "value", "series_median", ratio.alias("ratio")
+    )

@@ -45,8 +45,11 @@ def daily_full_refresh(spark: SparkSession, extract: DataFrame | str, database:
     step("classified")
     TB.replace_table(S.build_section_dim(spark.table(_t(database, "monthly"))), _t(database, "section_dim"))
     step("section_dim")
-    mart = S.build_mart(spark.table(_t(database, "classified")), spark.table(_t(database, "section_dim")))
-    TB.replace_table(mart, _t(database, "mart"))
+    # Stored files are clustered by division and date within each task (no
+    # global sort: a read does not keep file order, so the returned read is
+    # the one that is ordered).
+    mart = S.build_mart(spark.table(_t(database, "classified")), spark.table(_t(database, "section_dim")), sort=False)
+    TB.replace_table(mart.sortWithinPartitions("middle_category", "date"), _t(database, "mart"))
     step("mart")
     TB.drop_table(spark, _t(database, "raw"))
     step("drop")

@@ -63,6 +63,9 @@ CASES = {
     "replace_table": SQ.MONTHLY_ROWS,
     "land_csv": FQ.MART_AS_TEXT,
     "mart_all_tables": FQ.MART_PER_TABLE,
+    "provisional_revisions": VQ.PROVISIONAL_REVISIONS,
+    "division_monthly_totals": VQ.DIVISION_TOTALS,
+    "series_outliers": VQ.SERIES_OUTLIERS,
 }
 
 ORDERED = {
