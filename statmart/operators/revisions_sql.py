@@ -43,21 +43,21 @@ kept AS (
 SECTION_TOTALS = f"""
 WITH {_CLASSIFIED_LATEST}
 SELECT stats_id, tab_code, area_code, unit, large_category, date,
-       sum(value) AS value_sum, count(*) AS divisions, count(*) FILTER (WHERE value IS NULL) AS null_values
+       CAST(sum(value) AS BIGINT) AS value_sum, count(*) AS divisions, count(*) FILTER (WHERE value IS NULL) AS null_values
 FROM kept WHERE large_category IS NOT NULL GROUP BY ALL
 """
 
 SERVICE_TOTALS = f"""
 WITH {_CLASSIFIED_LATEST}
 SELECT stats_id, tab_code, area_code, unit, date,
-       sum(value) AS value_sum, count(*) AS kept_rows, count(*) FILTER (WHERE value IS NULL) AS null_values
+       CAST(sum(value) AS BIGINT) AS value_sum, count(*) AS kept_rows, count(*) FILTER (WHERE value IS NULL) AS null_values
 FROM kept GROUP BY ALL
 """
 
 TOTAL_RECONCILIATION = f"""
 WITH {_CLASSIFIED_LATEST},
 totals AS (
-  SELECT stats_id, tab_code, area_code, unit, date, sum(value) AS computed FROM kept GROUP BY ALL),
+  SELECT stats_id, tab_code, area_code, unit, date, CAST(sum(value) AS BIGINT) AS computed FROM kept GROUP BY ALL),
 published AS (
   SELECT stats_id, tab_code, area_code, unit, date, value AS published
   FROM latest WHERE industry = 'サービス産業計' AND value IS NOT NULL)
@@ -73,9 +73,9 @@ SUBITEM_CHECK = f"""
 WITH latest AS ({LATEST_REVISIONS}),
 g AS (
   SELECT stats_id, tab_code, area_code, unit, date,
-         sum(value) FILTER (WHERE (industry IS NULL OR industry NOT IN ({SUBITEM_LIST}))
-                          AND {fill(DIVISION_CODE, 'industry')} = 82) AS division,
-         sum(value) FILTER (WHERE industry IN ({SUBITEM_LIST})) AS subitems
+         CAST(sum(value) FILTER (WHERE (industry IS NULL OR industry NOT IN ({SUBITEM_LIST}))
+                          AND {fill(DIVISION_CODE, 'industry')} = 82) AS BIGINT) AS division,
+         CAST(sum(value) FILTER (WHERE industry IN ({SUBITEM_LIST})) AS BIGINT) AS subitems
   FROM latest GROUP BY ALL)
 SELECT stats_id, tab_code, area_code, unit, date, division, subitems, subitems > division AS exceeds
 FROM g WHERE division IS NOT NULL AND subitems IS NOT NULL
@@ -86,7 +86,7 @@ WITH latest AS ({LATEST_REVISIONS}),
 g AS (
   SELECT stats_id, tab_code, unit, industry, date,
          max(value) FILTER (WHERE area_code = '00000') AS national,
-         sum(value) FILTER (WHERE area_code <> '00000') AS regional_sum,
+         CAST(sum(value) FILTER (WHERE area_code <> '00000') AS BIGINT) AS regional_sum,
          count(*) FILTER (WHERE area_code <> '00000') AS regions
   FROM latest GROUP BY ALL)
 SELECT stats_id, tab_code, unit, industry, date, national, regional_sum, regions,
@@ -96,7 +96,7 @@ FROM g WHERE national IS NOT NULL
 
 DIVISION_SHARES = f"""
 WITH {_CLASSIFIED_LATEST},
-s AS (SELECT *, sum(value) OVER (PARTITION BY stats_id, tab_code, area_code, unit, large_category, date) AS section_total
+s AS (SELECT *, CAST(sum(value) OVER (PARTITION BY stats_id, tab_code, area_code, unit, large_category, date) AS BIGINT) AS section_total
       FROM kept WHERE large_category IS NOT NULL)
 SELECT stats_id, tab_code, area_code, unit, industry, date, large_category, value, section_total,
        CASE WHEN value IS NOT NULL AND section_total IS NOT NULL AND section_total <> 0
@@ -160,7 +160,7 @@ WHERE p.rn = 1 AND f.rn = 1 AND f.landed_at > p.landed_at
 DIVISION_TOTALS = f"""
 WITH {_CLASSIFIED_LATEST}
 SELECT stats_id, tab_code, area_code, unit, middle_category, date, max(large_category) AS large_category,
-       sum(value) AS value_sum, count(*) AS labels, count(*) FILTER (WHERE value IS NULL) AS null_values
+       CAST(sum(value) AS BIGINT) AS value_sum, count(*) AS labels, count(*) FILTER (WHERE value IS NULL) AS null_values
 FROM kept WHERE middle_category IS NOT NULL GROUP BY stats_id, tab_code, area_code, unit, middle_category, date
 """
 
