@@ -6,21 +6,31 @@ nothing), commutative (batches may come in any order; an older batch never
 overwrites a newer value) and associative (merging several batches in one
 job equals merging them one by one).
 
-The table is partitioned by a leading key column (``stats_id``).  A merge
-reads only the partitions its batch touches, folds the batch in, and
-replaces just those partitions; the merged rows are checkpointed first, so
-the write never reads the files it replaces.
+The table is partitioned by statistical table (``stats_id``) and, inside
+it, by a hashed ``slice`` of (item code, area code), the grain at which the
+statistics API answers.  A table holding a third of all rows is thus spread
+over many partitions, and a merge reads and replaces only the partitions its
+batch touches.  The merged rows are checkpointed first, so the write never
+reads the files it replaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statmart.operators.revisions import latest_per_key
 
 PARTITION = "stats_id"
+SLICE = "slice"
+SLICES = 16
+
+
+def slice_of(slices: int = SLICES) -> Column:
+    """Partition slice of a row: a hash of its item and area codes."""
+    return F.pmod(F.xxhash64("tab_code", "area_code"), F.lit(slices)).cast("int")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -34,36 +44,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return any(s.isDirectory() and s.getPath().getName().startswith(PARTITION + "=") for s in fs.listStatus(p))
 
 
-def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The stored rows (one per key).  Partition values are read as text."""
-    return spark.read.schema(schema).parquet(path) if schema else _read_text_partitions(spark, path)
+def read_store(spark: SparkSession, path: str, with_slice: bool = False) -> DataFrame:
+    """The stored rows (one per key).  Table ids are read as text."""
+    df = _read_text_partitions(spark, path)
+    return df if with_slice else df.drop(SLICE)
 
 
 def _read_text_partitions(spark: SparkSession, path: str) -> DataFrame:
-    # Read the data files' own schema, and the partition column as text.
-    data_schema = spark.read.parquet(path).drop(PARTITION).schema
+    # Read the data files' own schema, and the partition columns as text
+    # (table ids such as 0004100017 must keep their zeros).
+    data_schema = spark.read.parquet(path).drop(PARTITION, SLICE).schema
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_schema.fields)
-    return spark.read.schema(f"{ddl}, `{PARTITION}` string").parquet(path)
+    return spark.read.schema(f"{ddl}, `{PARTITION}` string, `{SLICE}` int").parquet(path)
 
 
-def merge_batch(batch: DataFrame, path: str, key: Sequence[str]) -> None:
+def merge_batch(batch: DataFrame, path: str, key: Sequence[str], slices: int = SLICES) -> None:
     """Fold ``batch`` into the store at ``path`` (created when absent)."""
     spark = batch.sparkSession
     key = list(key)
-    if PARTITION not in key:
-        raise ValueError(f"the key must contain the partition column {PARTITION}")
+    for needed in (PARTITION, "tab_code", "area_code"):
+        if needed not in key:
+            raise ValueError(f"the key must contain {needed}")
     carry = [c for c in batch.columns if c not in key]
-    reduced = latest_per_key(batch, key, carry)
+    reduced = latest_per_key(batch, key, carry).withColumn(SLICE, slice_of(slices))
     if _exists(spark, path):
-        stored = read_store(spark, path).select(*batch.columns)
-        touched = reduced.select(PARTITION).distinct()
-        current = stored.join(touched, PARTITION, "left_semi")
-        merged = latest_per_key(current.unionByName(reduced), key, carry).checkpoint()
+        stored = read_store(spark, path, with_slice=True).select(*batch.columns, SLICE)
+        touched = reduced.select(PARTITION, SLICE).distinct()
+        current = stored.join(touched, [PARTITION, SLICE], "left_semi")
+        merged = latest_per_key(current.unionByName(reduced), [*key, SLICE], carry).checkpoint()
     else:
         merged = reduced
-    (merged.select(*[c for c in merged.columns if c != PARTITION], PARTITION)
+    data = [c for c in merged.columns if c not in (PARTITION, SLICE)]
+    (merged.select(*data, PARTITION, SLICE)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
+     .partitionBy(PARTITION, SLICE).parquet(path))
 
 
 def read_latest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
