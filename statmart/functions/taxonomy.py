@@ -69,7 +69,7 @@ MART_COLUMNS = (
 # A monthly series is one (table, item code, area code, industry label).
 SERIES_KEY = ("stats_id", "tab_code", "area_code", "industry")
 
-# Spark DDL of the stored stage tables (column order is part of the contract).
+# Spark DDL of the stored stage tables (their column order is fixed).
 MONTHLY_DDL = "date string, item string, industry string, area string, value bigint, unit string"
 CLASSIFIED_DDL = (
     "date string, item string, area string, middle_category_name string, large_category string, "

@@ -70,7 +70,7 @@ def _role_columns(df: DataFrame, mapping: Mapping[str, str] | None) -> list[Colu
 
 
 def project_output(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Select a stage's output columns in their contract order."""
+    """Select a stage's output columns in their fixed order."""
     return df.select(*columns)
 
 
