@@ -542,3 +542,27 @@ def division_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def series_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series values at least 100 times their series' median (unit slips)."""
     return SE.series_outliers(_latest(spark, source_dir))
+
+
+def read_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the raw records as CSV with their columns in another order, then
+    read them back by header name with declared types."""
+    folder = f"{CX.new_work_dir(spark, 'read_csv')}/extract"
+    records = _records(spark, source_dir)
+    LD.land_csv(records.select(*reversed(records.columns)), folder)
+    types = {f.name: f.dataType.simpleString() for f in records.schema.fields if f.dataType.simpleString() != "string"}
+    back = TB.read_csv(spark, LD.current_version(spark, folder), types=types)
+    return back.select(*records.columns)
+
+
+def drop_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw records, drop the table, then drop it again with
+    if-exists; report whether it exists after each step."""
+    t = _table(spark, "drop_table", "raw")
+    TB.replace_table(_records(spark, source_dir), t)
+    steps = [("stored", TB.table_exists(spark, t))]
+    TB.drop_table(spark, t)
+    steps.append(("dropped", TB.table_exists(spark, t)))
+    TB.drop_table(spark, t, if_exists=True)
+    steps.append(("dropped_if_exists", TB.table_exists(spark, t)))
+    return spark.createDataFrame(steps, "step string, present boolean")

@@ -231,6 +231,10 @@ def single_plan_mart(raw: DataFrame, sort: bool = True) -> DataFrame:
     return build_mart(build_classified(monthly), build_section_dim(monthly), sort=sort)
 
 
+# The whole pipeline as one plan is also known as running the pipeline.
+run_pipeline = single_plan_mart
+
+
 # -- distinct pairs and sorts ---------------------------------------------
 
 def distinct_pairs(df: DataFrame, columns: Iterable[str] = ("cat01_code", "industry")) -> DataFrame:

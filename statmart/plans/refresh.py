@@ -56,6 +56,10 @@ def daily_full_refresh(spark: SparkSession, extract: DataFrame | str, database:
     return S.sort_mart(spark.table(_t(database, "mart")))
 
 
+# The staged refresh under its other name.
+refresh_staged = daily_full_refresh
+
+
 def refresh_until_done(
     spark: SparkSession, extract: DataFrame | str, database: str, on_step: Hook = None, attempts: int = 10
 ) -> DataFrame:

@@ -16,6 +16,9 @@ REFRESH_TABLES_AFTER_DROP = """
 SELECT * FROM (VALUES ('raw', false), ('monthly', true), ('classified', true), ('section_dim', true), ('mart', true))
 AS t(table_name, present)
 """
+DROP_STEPS = """
+SELECT * FROM (VALUES ('stored', true), ('dropped', false), ('dropped_if_exists', false)) AS t(step, present)
+"""
 MART_AS_TEXT = f"""
 SELECT date, item, area, large_category, large_category_name, CAST(middle_category AS VARCHAR) AS middle_category,
        middle_category_name, CAST(value AS VARCHAR) AS value, unit

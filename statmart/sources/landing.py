@@ -28,11 +28,12 @@ def land_csv(df: DataFrame, folder: str) -> str:
     """Write ``df`` as CSV with one header row into a new version of
     ``folder``; returns the version path.  NULL is written as an empty field
     and the empty string as a quoted empty field, so both read back as
-    written."""
+    written; timestamps keep their microseconds."""
     version = f"{folder.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     # Spark's CSV writer trims spaces unless told otherwise; labels keep them.
     (df.write.mode("errorifexists").option("header", True).option("emptyValue", '""').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("encoding", "UTF-8").csv(version))
     return version
 

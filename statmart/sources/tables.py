@@ -54,7 +54,12 @@ def read_csv(
     NULL.  A leading byte-order mark is removed from the first header.
     """
     types = {"value": "bigint"} if types is None else types
-    df = spark.read.option("header", True).option("inferSchema", infer).option("encoding", "UTF-8").csv(path)
+    # An unquoted empty field is NULL and a quoted empty field ("") the empty
+    # string, so the NULL marker is set to text no field spells; spaces and
+    # doubled quotes are kept as written.
+    df = (spark.read.option("header", True).option("inferSchema", infer).option("encoding", "UTF-8")
+          .option("escape", '"').option("nullValue", "\u0000")
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     renamed = [F.col(f"`{c}`").alias(c.lstrip("﻿")) for c in df.columns]
     df = df.select(*renamed)
     if not infer:

@@ -66,6 +66,8 @@ CASES = {
     "provisional_revisions": VQ.PROVISIONAL_REVISIONS,
     "division_monthly_totals": VQ.DIVISION_TOTALS,
     "series_outliers": VQ.SERIES_OUTLIERS,
+    "read_csv": FQ.RAW_TABLE,
+    "drop_table": FQ.DROP_STEPS,
 }
 
 ORDERED = {
