@@ -85,11 +85,14 @@ def predict(labels: DataFrame, model: dict[str, DataFrame], min_votes: int = 2)
     df = labels.withColumn("core", core_text("industry")).withColumns(shape_columns("industry"))
     df = df.withColumn("code", L.division_code("core"))
     df = df.join(model["text_kind"], "core", "left").join(model["text_section"], "core", "left")
+    # Shape tables are bounded by the feature space, not by data: at most
+    # 6 first-character classes x 4 digit counts x 2, and 6 rows.
     df = df.join(F.broadcast(model["shape_kind"]), list(SHAPE), "left")
     df = df.join(F.broadcast(model["first_kind"]), ["f_first"], "left")
     df = df.join(model["code_section"], "code", "left")
     kind = F.coalesce("text_kind", "shape_kind", "first_kind", F.lit("unknown"))
     df = df.withColumn("kind", kind)
+    # One row per kind: six at most.
     df = df.join(F.broadcast(model["kind_section"].select("kind", "kind_section")), "kind", "left")
     trusted_code_vote = (F.col("code_section_votes") >= min_votes) & (
         F.col("code_section_votes") * 3 >= F.col("code_section_reviews") * 2
