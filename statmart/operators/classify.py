@@ -92,8 +92,7 @@ def predict(labels: DataFrame, model: dict[str, DataFrame], min_votes: int = 2)
     df = df.join(model["code_section"], "code", "left")
     kind = F.coalesce("text_kind", "shape_kind", "first_kind", F.lit("unknown"))
     df = df.withColumn("kind", kind)
-    # One row per kind: six at most.
-    df = df.join(F.broadcast(model["kind_section"].select("kind", "kind_section")), "kind", "left")
+    df = df.join(model["kind_section"].select("kind", "kind_section"), "kind", "left")
     trusted_code_vote = (F.col("code_section_votes") >= min_votes) & (
         F.col("code_section_votes") * 3 >= F.col("code_section_reviews") * 2
     )
