@@ -9,9 +9,13 @@ which Spark lacks, runs in Python, and callers apply it to distinct keys.
 
 from __future__ import annotations
 
+import functools
+import sys
+import unicodedata
 from collections.abc import Iterable, Mapping
 
 import pandas as pd
+from pyspark.sql import DataFrame
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -129,6 +133,37 @@ def kept_as_header_candidate(c: Column | str, excluded: Iterable[str] = TOTALS +
     return c.isNotNull() & leading_code(c).isNull() & ~c.isin(list(excluded))
 
 
+@functools.lru_cache(maxsize=1)
+def _nfkc_changed_characters() -> tuple[tuple[str, str], ...]:
+    """Every code point whose NFKC form differs from itself, with that form.
+
+    Built once per process from Python's Unicode database (a few thousand
+    pairs), so single characters can be normalised by a join in the JVM.
+    """
+    pairs = []
+    for cp in range(sys.maxunicode + 1):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        norm = unicodedata.normalize("NFKC", ch)
+        if norm != ch:
+            pairs.append((ch, norm))
+    return tuple(pairs)
+
+
+def with_nfkc_character(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``: NFKC of the single character in ``col`` (NULL stays NULL).
+
+    A left join against the fixed table of characters that NFKC changes; the
+    table's size is set by the Unicode standard, not by the data, so it is
+    broadcast.  No Python runs on the rows.
+    """
+    spark = df.sparkSession
+    table = spark.createDataFrame(list(_nfkc_changed_characters()), "_ch string, _nfkc string")
+    joined = df.join(F.broadcast(table), F.col(col) == F.col("_ch"), "left")
+    return joined.withColumn(out, F.coalesce(F.col("_nfkc"), F.col(col))).drop("_ch", "_nfkc")
+
+
 def normalize_nfkc(c: Column | str) -> Column:
     """Unicode NFKC of a string column (``Ｇ`` -> ``G``, ``３８`` -> ``38``).
 

@@ -96,7 +96,8 @@ def predict(labels: DataFrame, model: dict[str, DataFrame], min_votes: int = 2)
     trusted_code_vote = (F.col("code_section_votes") >= min_votes) & (
         F.col("code_section_votes") * 3 >= F.col("code_section_reviews") * 2
     )
-    key = L.normalize_nfkc(L.first_character("core"))
+    df = L.with_nfkc_character(df.withColumn("_first", L.first_character("core")), "_first", "_key")
+    key = F.col("_key")
     section = (
         F.when(F.col("kind") == "division",
                F.when(trusted_code_vote, F.col("code_section")).otherwise(L.section_of("code")))

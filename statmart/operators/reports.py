@@ -41,8 +41,7 @@ def label_catalog(records: DataFrame) -> DataFrame:
     )
     df = label_counts(records).withColumns({"kind": kind, "middle_category": code})
     df = df.withColumn("_first", L.first_character(ind))
-    # NFKC is applied to the few distinct labels only.
-    df = df.withColumn("_key", L.normalize_nfkc("_first"))
+    df = L.with_nfkc_character(df, "_first", "_key")
     k = F.col("kind")
     return df.select(
         "industry", "kind", "middle_category",
@@ -82,7 +81,7 @@ def spurious_headers_report(monthly: DataFrame, known=SECTION_LETTERS) -> DataFr
         .groupBy(L.first_character(c).alias("first"), L.section_name(c).alias("large_category_name"))
         .agg(F.count(F.lit(1)).alias("monthly_rows"))
     )
-    keyed = counted.withColumn("large_category", L.normalize_nfkc("first"))
+    keyed = L.with_nfkc_character(counted, "first", "large_category")
     pairs = keyed.groupBy("large_category", "large_category_name").agg(F.sum("monthly_rows").alias("monthly_rows"))
     key = F.col("large_category")
     return pairs.where(key.isNull() | ~key.isin(list(known))).select(

@@ -166,16 +166,14 @@ def section_pairs(df: DataFrame, col: str = "industry", carry: Iterable[str] = (
 def build_section_dim(monthly: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """monthly -> section_dim: NFKC first character as key, rest as name.
 
-    NFKC runs in Python, so it is applied after the distinct, to a handful of
-    rows, and a second distinct merges keys that normalise alike.
+    The key is normalised after the distinct, through a join with the fixed
+    table of characters NFKC changes, and a second distinct merges keys that
+    normalise alike.  Everything runs in the JVM.
     """
     carry = list(carry)
     pairs = section_pairs(monthly, carry=carry)
-    return (
-        pairs.select(*carry, L.normalize_nfkc("first").alias("large_category"), "large_category_name")
-        .distinct()
-        .select(*carry, *SECTION_DIM_COLUMNS)
-    )
+    keyed = L.with_nfkc_character(pairs, "first", "large_category")
+    return keyed.select(*carry, *SECTION_DIM_COLUMNS).distinct()
 
 
 # -- stage four: mart ------------------------------------------------------

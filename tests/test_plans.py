@@ -22,8 +22,15 @@ def test_scan_reads_only_needed_columns_with_pushed_filters(spark, sf001):
     assert "ReadSchema: struct<item:string,industry:string,area:string,period:string,unit:string,value:bigint>" in plan
 
 
-def test_label_reports_aggregate_before_python(spark, sf001):
-    plan = _plan(jobs.label_catalog(spark, sf001))
+def test_section_keys_normalise_without_python(spark, sf001):
+    for df in (jobs.single_plan_mart(spark, sf001), jobs.label_catalog(spark, sf001),
+               jobs.spurious_headers_report(spark, sf001), jobs.classify_new_labels(spark, sf001)):
+        plan = _plan(df)
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_whole_label_nfkc_runs_after_the_distinct(spark, sf001):
+    plan = _plan(jobs.normalize_nfkc(spark, sf001))
     python_at = plan.find("ArrowEvalPython")
     agg_at = plan.find("HashAggregate", python_at)
     assert python_at >= 0 and agg_at > python_at
