@@ -75,7 +75,9 @@ def merge_batch(batch: DataFrame, path: str, key: Sequence[str], slices: int = S
     else:
         merged = reduced
     data = [c for c in merged.columns if c not in (PARTITION, SLICE)]
-    (merged.select(*data, PARTITION, SLICE)
+    # Rebalance on the partition columns: adaptive execution packs small
+    # partitions into few files and splits a hot table's slice across tasks.
+    (merged.select(*data, PARTITION, SLICE).hint("rebalance", PARTITION, SLICE)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION, SLICE).parquet(path))
 
