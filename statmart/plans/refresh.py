@@ -121,8 +121,13 @@ def mart_all_tables(raw: DataFrame) -> DataFrame:
 
 
 def store_mart_by_table(mart: DataFrame, path: str) -> None:
-    """Store a multi-table mart partitioned by statistical table."""
-    mart.write.mode("errorifexists").partitionBy("stats_id").parquet(path)
+    """Store a multi-table mart partitioned by statistical table.
+
+    Rows are rebalanced on the table id first: adaptive execution packs small
+    tables into few files and splits a table holding a large share of the
+    rows across several tasks.
+    """
+    mart.hint("rebalance", "stats_id").write.mode("errorifexists").partitionBy("stats_id").parquet(path)
 
 
 MART_UPSERT_COLUMNS = (
