@@ -453,15 +453,6 @@ def drop_staging_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return RF.tables_present(spark, db)
 
 
-def land_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the mart as CSV over an older landing; read back the new rows."""
-    folder = f"{CX.new_work_dir(spark, 'land_csv')}/mart"
-    LD.land_csv(_records(spark, source_dir).select("stats_id", "period"), folder)
-    monthly = _monthly(spark, source_dir)
-    LD.land_csv(S.build_mart(S.build_classified(monthly), S.build_section_dim(monthly), sort=False), folder)
-    return LD.read_landed_folder(spark, folder)
-
-
 def on_demand_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     db = CX.new_database(spark, "on_demand")
     TB.load_append(spark, _records(spark, source_dir), f"`{db}`.`raw`")
@@ -544,17 +535,6 @@ def series_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return SE.series_outliers(_latest(spark, source_dir))
 
 
-def read_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the raw records as CSV with their columns in another order, then
-    read them back by header name with declared types."""
-    folder = f"{CX.new_work_dir(spark, 'read_csv')}/extract"
-    records = _records(spark, source_dir)
-    LD.land_csv(records.select(*reversed(records.columns)), folder)
-    types = {f.name: f.dataType.simpleString() for f in records.schema.fields if f.dataType.simpleString() != "string"}
-    back = TB.read_csv(spark, LD.current_version(spark, folder), types=types)
-    return back.select(*records.columns)
-
-
 def drop_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the raw records, drop the table, then drop it again with
     if-exists; report whether it exists after each step."""

@@ -19,12 +19,6 @@ AS t(table_name, present)
 DROP_STEPS = """
 SELECT * FROM (VALUES ('stored', true), ('dropped', false), ('dropped_if_exists', false)) AS t(step, present)
 """
-MART_AS_TEXT = f"""
-SELECT date, item, area, large_category, large_category_name, CAST(middle_category AS VARCHAR) AS middle_category,
-       middle_category_name, CAST(value AS VARCHAR) AS value, unit
-FROM ({MART_ROWS})
-"""
-
 MART_PER_TABLE = f"""
 WITH monthly AS (
   SELECT stats_id, {date_text('period')} AS date, item, industry, area, value, unit
@@ -50,6 +44,6 @@ FROM classified c LEFT JOIN dim d ON c.stats_id = d.stats_id AND c.large_categor
 """
 
 __all__ = [
-    "RAW_TABLE", "RAW_TABLE_TWICE", "RAW_ROW_COUNT", "REFRESH_TABLES_AFTER_DROP", "MART_AS_TEXT",
+    "RAW_TABLE", "RAW_TABLE_TWICE", "RAW_ROW_COUNT", "REFRESH_TABLES_AFTER_DROP", "DROP_STEPS",
     "MART_PER_TABLE", "MONTHLY_ROWS", "CLASSIFIED_ROWS", "MART_ROWS",
 ]

@@ -61,12 +61,10 @@ CASES = {
     "load_append": FQ.RAW_TABLE_TWICE,
     "table_row_count": FQ.RAW_ROW_COUNT,
     "replace_table": SQ.MONTHLY_ROWS,
-    "land_csv": FQ.MART_AS_TEXT,
     "mart_all_tables": FQ.MART_PER_TABLE,
     "provisional_revisions": VQ.PROVISIONAL_REVISIONS,
     "division_monthly_totals": VQ.DIVISION_TOTALS,
     "series_outliers": VQ.SERIES_OUTLIERS,
-    "read_csv": FQ.RAW_TABLE,
     "drop_table": FQ.DROP_STEPS,
 }
 
