@@ -11,9 +11,13 @@ SOURCE_TABLES = ("stat_records", "extract_requests", "extract_responses", "stats
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view per Parquet table of the folder."""
+    import os
+
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in SOURCE_TABLES:
+    names = sorted(f[: -len(".parquet")] for f in os.listdir(source_dir) if f.endswith(".parquet"))
+    for t in names or SOURCE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 
