@@ -1,10 +1,17 @@
 """Ingest statistics API answers continuously into raw rows.
 
 Every micro-batch is validated: usable answers are parsed into raw rows and
-stored as the batch's own partition, tagged with the answer's attempt; bad
-answers go to a quarantine folder.  Reading the store keeps, per request,
-the rows of its usable answer with the highest attempt, so a later good
-answer replaces an earlier one and a later bad answer removes nothing.
+bad answers go to a quarantine folder.  The raw store keeps, per request,
+only the rows of its usable answer with the highest attempt: a later good
+answer replaces an earlier one, a later bad answer removes nothing, and a
+good answer without data lines replaces earlier rows with none.  Each good
+answer also stores one marker row (no line number), so that answer is known
+even when it carries no lines.
+
+The store is partitioned by a hash slice of the request id; a batch reads
+and rewrites only the slices it touches, so the store stays one copy of the
+current rows however many batches have run, and replaying a batch after a
+restart leaves it unchanged.
 """
 
 from __future__ import annotations
@@ -15,36 +22,66 @@ from pyspark.sql import functions as F
 from statmart.sources.responses import RAW_COLUMNS, parse_landed, validate_answers, with_checks
 from statmart.streaming.common import run_to_end
 
+SLICE = "slice"
+SLICES = 16
+STORE_SCHEMA = (
+    "request_id bigint, line_no int, item string, industry string, area string, period string, "
+    "unit string, value bigint, response_id bigint, attempt int, slice int"
+)
+
+
+def _slice():
+    return F.pmod(F.xxhash64("request_id"), F.lit(SLICES)).cast("int")
+
+
+def _store_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(s.getPath().getName().startswith(SLICE + "=") for s in fs.listStatus(p))
+
+
+def _best_rows(rows: DataFrame) -> DataFrame:
+    """Rows of each request's answer with the highest (attempt, response_id)."""
+    best = rows.groupBy("request_id").agg(F.max(F.struct("attempt", "response_id")).alias("_b")).select(
+        "request_id", F.col("_b.response_id").alias("response_id"))
+    return rows.join(best, ["request_id", "response_id"], "left_semi")
+
 
 def merge_answers_batch(store_path: str, quarantine_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = F.lit(str(batch_id))
+        spark = batch.sparkSession
         checked = with_checks(batch)
         good = checked.where(F.coalesce((F.col("status") == 200) & F.col("header_ok"), F.lit(False)))
         parsed = parse_landed(good, carry=("response_id", "attempt"))
-        (parsed.withColumn("batch", tag)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(store_path))
+        markers = good.select(
+            "request_id", F.lit(None).cast("int").alias("line_no"),
+            *[F.lit(None).cast(t).alias(c) for c, t in
+              (("item", "string"), ("industry", "string"), ("area", "string"), ("period", "string"),
+               ("unit", "string"), ("value", "bigint"))],
+            "response_id", "attempt",
+        )
+        new = parsed.unionByName(markers).withColumn(SLICE, _slice())
+        if _store_exists(spark, store_path):
+            touched = new.select(SLICE).distinct()
+            current = spark.read.schema(STORE_SCHEMA).parquet(store_path).join(touched, SLICE, "left_semi")
+            merged = _best_rows(current.unionByName(new)).checkpoint()
+        else:
+            merged = _best_rows(new)
+        (merged.hint("rebalance", SLICE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SLICE).parquet(store_path))
         bad = validate_answers(batch).where(~F.col("ok")).select("response_id", "request_id", "reason", "body")
-        (bad.withColumn("batch", tag)
+        (bad.withColumn("batch", F.lit(str(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(quarantine_path))
 
     return merge
 
 
-STORE_SCHEMA = (
-    "request_id bigint, line_no int, item string, industry string, area string, period string, "
-    "unit string, value bigint, response_id bigint, attempt int, batch string"
-)
-
-
 def read_stream_raw(spark: SparkSession, store_path: str) -> DataFrame:
-    """Raw rows of each request's usable answer with the highest attempt."""
+    """The raw rows held by the store (answer markers left out)."""
     stored = spark.read.schema(STORE_SCHEMA).parquet(store_path)
-    best = stored.groupBy("request_id").agg(F.max(F.struct("attempt", "response_id")).alias("_b")).select(
-        "request_id", F.col("_b.response_id").alias("response_id"))
-    return stored.join(best, ["request_id", "response_id"], "left_semi").select(*RAW_COLUMNS)
+    return stored.where(F.col("line_no").isNotNull()).select(*RAW_COLUMNS)
 
 
 def stream_responses_to_raw(answers: DataFrame, store_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:
