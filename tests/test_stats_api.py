@@ -49,3 +49,27 @@ def test_requests_from_stored_parameters(spark, sf001):
     assert req.count() == stored.count()
     first = req.where(F.size("params") > 0).first()
     assert "table" in first.params
+
+
+def test_fetch_land_and_read_two_requests(spark, scratch):
+    from fixtures import GOLDEN_CSV
+    from statmart.sources.tables import read_csv
+
+    # Invented local extract served for both requests.
+    src = os.path.join(scratch, "extract.csv")
+    with open(src, "w", encoding="utf-8") as f:
+        f.write(GOLDEN_CSV)
+
+    def transport(url, params, timeout):
+        with open(url.replace("file://", ""), "rb") as f:
+            return 200, "text/csv", f.read()
+
+    req = spark.createDataFrame([(1, "file://" + src, {"item": "001"}), (2, "file://" + src, {"item": "001"})],
+                                "request_id bigint, url string, params map<string,string>")
+    answers = fetch_answers(req, transport).withColumn("response_id", F.col("request_id"))
+    landing = os.path.join(scratch, "landing")
+    report = RS.extract_and_land(req.select("request_id"), answers, landing).collect()
+    assert all(r.landed and r.data_lines == 20 for r in report)
+    raw = read_csv(spark, landing)
+    assert raw.count() == 40
+    assert raw.where(F.col("表章項目") == "表章項目").count() == 0
