@@ -15,12 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.functions import labels as L
+from statmart.functions.taxonomy import OTHER
+from statmart.functions.timeparts import utc_date
 from statmart.operators import stages as S
 from statmart.operators.revisions import LATEST_KEY, monthly_records
 from statmart.sources import latest_store
 from statmart.sources import tables as TB
 from statmart.sources.responses import landed_answers, parse_landed, quarantine_lines, validate_answers
-from statmart.functions.timeparts import utc_date
 
 STAGE_TABLES = ("raw", "monthly", "classified", "section_dim", "mart")
 # Steps of the refresh, in order; ``on_step`` is called after each one.
@@ -140,9 +142,9 @@ def landing_batches(records: DataFrame) -> DataFrame:
     """Mart rows of raw records, tagged with their landing batch (UTC day),
     keeping what the monthly and classification stages keep."""
     m = monthly_records(records)
-    m = m.where(S.L.kept_after_subitems("industry"))
+    m = m.where(L.kept_after_subitems("industry"))
     m = S.with_classification(m)
-    m = m.where(F.col("middle_category").isNotNull() | (F.col("middle_category_name") == S.OTHER))
+    m = m.where(F.col("middle_category").isNotNull() | (F.col("middle_category_name") == OTHER))
     cols = [c for c in MART_UPSERT_COLUMNS] + ["line_no", "request_id"]
     return m.select(*cols, utc_date("landed_at").cast("string").alias("batch"))
 

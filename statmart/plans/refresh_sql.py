@@ -5,8 +5,7 @@ A job that stores tables is stated by what a read of its result holds."""
 from __future__ import annotations
 
 from statmart.operators.stages_sql import (
-    CLASSIFIED_ROWS, MART_ROWS, MONTHLY_ROWS, NFKC_KEY, SECTION_CASE, DIVISION_CODE, DIVISION_NAME,
-    IS_MONTHLY, LEADING_CODE, SUBITEM_LIST, date_text, fill,
+    DIVISION_CODE, DIVISION_NAME, IS_MONTHLY, LEADING_CODE, NFKC_KEY, SECTION_CASE, SUBITEM_LIST, date_text, fill,
 )
 
 RAW_TABLE = "SELECT * FROM stat_records"
@@ -42,8 +41,3 @@ SELECT c.stats_id, c.date, c.item, c.area, c.large_category, d.large_category_na
        c.middle_category_name, c.value, c.unit
 FROM classified c LEFT JOIN dim d ON c.stats_id = d.stats_id AND c.large_category = d.large_category
 """
-
-__all__ = [
-    "RAW_TABLE", "RAW_TABLE_TWICE", "RAW_ROW_COUNT", "REFRESH_TABLES_AFTER_DROP", "DROP_STEPS",
-    "MART_PER_TABLE", "MONTHLY_ROWS", "CLASSIFIED_ROWS", "MART_ROWS",
-]
