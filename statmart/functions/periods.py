@@ -52,9 +52,11 @@ def pad_month(c: Column | str) -> Column:
     )
 
 
-def month_start(c: Column | str) -> Column:
-    """Replace every ``月`` by the first-day suffix ``-01``."""
-    return F.replace(_col(c), F.lit("月"), F.lit("-01"))
+def month_start(c: Column | str, as_date: bool = False) -> Column:
+    """Replace every ``月`` by the first-day suffix ``-01``; with ``as_date``,
+    the resulting ``YYYY-MM-DD`` text as a date (NULL when it is not one)."""
+    text = F.replace(_col(c), F.lit("月"), F.lit("-01"))
+    return date_text_to_date(text) if as_date else text
 
 
 def period_date_text(c: Column | str) -> Column:

@@ -83,6 +83,12 @@ PERIODS = [
 ]
 
 
+def test_month_start_as_date(spark):
+    df = spark.createDataFrame([("2020-01月",), ("2020-13月",), ("2020年1～3月期",), (None,)], "p string")
+    out = [r[0] for r in df.select(P.month_start("p", as_date=True)).collect()]
+    assert [None if d is None else d.isoformat() for d in out] == ["2020-01-01", None, None, None]
+
+
 def test_period_rewrites(spark):
     df = spark.createDataFrame([(p,) for p, *_ in PERIODS], "period string")
     out = df.select(
