@@ -546,3 +546,8 @@ def drop_table(spark: SparkSession, source_dir: str) -> DataFrame:
     TB.drop_table(spark, t, if_exists=True)
     steps.append(("dropped_if_exists", TB.table_exists(spark, t)))
     return spark.createDataFrame(steps, "step string, present boolean")
+
+
+def landing_lag_by_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answers per request and the delay to its first usable answer."""
+    return RS.landing_lag_by_request(_requests(spark, source_dir), _responses(spark, source_dir))

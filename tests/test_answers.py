@@ -143,3 +143,21 @@ def test_error_summary_totals(spark, sf01):
     for r in summary:
         got[r.outcome] += r.responses
     assert got == by_outcome
+
+
+def test_landing_lag_matches_reference(answers):
+    responses, requests, rows = answers
+    want = {}
+    for q in requests.select("request_id", "requested_at").collect():
+        mine = [r for r in rows if r["request_id"] == q.request_id]
+        good = [r["fetched_at"] for r in mine if r["status"] == 200 and A.header_ok(r["body"])]
+        first = min(good) if good else None
+        lag = None if first is None else (first - q.requested_at).total_seconds()
+        want[q.request_id] = (len(mine), first, lag)
+    got = {r.request_id: (r.attempts, r.first_good_at, r.seconds_to_good)
+           for r in RS.landing_lag_by_request(requests, responses).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, first, lag) in want.items():
+        g = got[k]
+        assert g[0] == n and g[1] == first
+        assert (g[2] is None and lag is None) or abs(g[2] - lag) < 1e-6
