@@ -551,3 +551,8 @@ def drop_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_lag_by_request(spark: SparkSession, source_dir: str) -> DataFrame:
     """Answers per request and the delay to its first usable answer."""
     return RS.landing_lag_by_request(_requests(spark, source_dir), _responses(spark, source_dir))
+
+
+def series_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Series months whose change is at least five times the usual change."""
+    return SE.series_level_shifts(_latest(spark, source_dir))

@@ -172,3 +172,17 @@ SELECT stats_id, tab_code, area_code, industry, month, value, series_median,
        abs(CAST(value AS DOUBLE)) / series_median AS ratio
 FROM d WHERE series_median > 0 AND abs(CAST(value AS DOUBLE)) / series_median >= 100
 """
+
+SERIES_LEVEL_SHIFTS = f"""
+WITH {_DATED},
+d AS (SELECT stats_id, tab_code, area_code, industry, month, value,
+             lag(value) OVER (PARTITION BY stats_id, tab_code, area_code, industry ORDER BY month) AS prev_value
+      FROM dated WHERE month IS NOT NULL AND value IS NOT NULL),
+c AS (SELECT *, value - prev_value AS change,
+             median(abs(CAST(value - prev_value AS DOUBLE))) OVER (PARTITION BY stats_id, tab_code, area_code, industry)
+               AS median_change
+      FROM d)
+SELECT stats_id, tab_code, area_code, industry, month, value, prev_value, change, median_change,
+       abs(CAST(change AS DOUBLE)) / median_change AS ratio
+FROM c WHERE change IS NOT NULL AND median_change > 0 AND abs(CAST(change AS DOUBLE)) / median_change >= 5
+"""

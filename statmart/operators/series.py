@@ -164,3 +164,22 @@ def series_outliers(latest: DataFrame, key=SERIES_KEY, factor: float = 100.0) ->
     return joined.where((F.col("series_median") > 0) & (ratio >= factor)).select(
         *key, "month", "value", "series_median", ratio.alias("ratio")
     )
+
+
+def series_level_shifts(latest: DataFrame, key=SERIES_KEY, factor: float = 5.0) -> DataFrame:
+    """Months where a series moves far more than it usually does.
+
+    The change from the previous reported month is compared with the series'
+    median absolute change; a change at least ``factor`` times that median
+    (and not zero) is listed.  Both are window computations per series.
+    """
+    df = dated_series(latest, require_value=True)
+    o = Window.partitionBy(*key).orderBy("mi")
+    df = df.withColumn("prev_value", F.lag("value").over(o)).withColumn("change", F.col("value") - F.col("prev_value"))
+    df = df.withColumn(
+        "median_change", F.median(F.abs(F.col("change")).cast("double")).over(Window.partitionBy(*key))
+    )
+    ratio = F.abs(F.col("change")).cast("double") / F.col("median_change")
+    return df.where(F.col("change").isNotNull() & (F.col("median_change") > 0) & (ratio >= factor)).select(
+        *key, "month", "value", "prev_value", "change", "median_change", ratio.alias("ratio")
+    )

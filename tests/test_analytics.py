@@ -149,3 +149,11 @@ def test_missing_months_on_small_series(spark):
     df = df.where(~F.col("date").isin("2015-02-01", "2015-04-01"))
     got = sorted(r.month.isoformat() for r in SE.missing_months(df).collect())
     assert got == ["2015-02-01", "2015-04-01"]
+
+
+def test_level_shift_found_on_a_step_series(spark):
+    # Invented series: small wiggles, then one jump of 500.
+    values = [100, 101, 99, 100, 102, 101, 601, 600, 602, 601]
+    df = _series_frame(spark, values)
+    out = [(r.month.isoformat(), r.change) for r in SE.series_level_shifts(df).collect()]
+    assert out == [("2015-07-01", 500)]

@@ -65,6 +65,7 @@ CASES = {
     "provisional_revisions": VQ.PROVISIONAL_REVISIONS,
     "division_monthly_totals": VQ.DIVISION_TOTALS,
     "series_outliers": VQ.SERIES_OUTLIERS,
+    "series_level_shifts": VQ.SERIES_LEVEL_SHIFTS,
     "drop_table": FQ.DROP_STEPS,
 }
 
