@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statmart.context import new_work_dir
 from statmart.llm import compression_rules, near_duplicates, quality_model, source_mix, unigram_pieces
 from statmart.llm.jobs import piece_file
+from statmart.llm.matching import match_documents
 
 
 def keep_regular_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def keep_usual_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that nearly repeat another one."""
-    repeats = near_duplicates.find_components(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    repeats = near_duplicates.find_components(docs).where(~F.col("kept"))
+    return match_documents(docs, repeats, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.llm.matching import match_documents
+
 ORDER = 4
 CLASSES = 64
 #: Trusted documents up to this quantile of perplexity mark what is usual.
@@ -166,8 +168,7 @@ def judge(scores: DataFrame, limits: DataFrame) -> DataFrame:
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that reviewers labelled as good."""
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    return match_documents(docs.select("doc_id", "text"), labels.where(F.col("quality") == 1))
 
 
 def _scores_and_limits(docs: DataFrame, labels: DataFrame):
