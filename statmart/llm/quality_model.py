@@ -3,7 +3,7 @@
 The model is an interpolated modified Kneser-Ney model of order 4 over 64
 character classes.  Spark counts the n-grams of all trusted text and joins
 the counts with the totals of their contexts, both spread by n-gram.  There
-are at most 64^4 n-grams, so the finished table has a fixed size (64 MiB) and
+are at most 64^4 n-grams, so the finished table has a fixed size (32 MiB) and
 goes to every task.  A document is kept if its perplexity is not above a high
 quantile of what trusted documents of its language have.
 """
@@ -115,7 +115,7 @@ def train_model(trusted: DataFrame) -> np.ndarray:
         lower = prob.reshape(-1, CLASSES) if k > 1 else np.full((1, CLASSES), 1 / CLASSES)
         prob = (back_off.reshape(-1, len(lower))[:, :, None] * lower).astype(np.float32).ravel()
         prob[gram] += own
-    return np.log(prob, dtype=np.float32)
+    return np.log(prob).astype(np.float16)
 
 
 def perplexity_column(spark: SparkSession, model: np.ndarray):

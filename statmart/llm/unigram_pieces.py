@@ -26,9 +26,11 @@ MARK = "▁"
 #: What an unknown character costs below the least likely piece.
 UNKNOWN_COST = 10.0
 #: Words that a task remembers before it starts over, which bounds its memory.
-REMEMBERED = 800_000
-#: Characters searched at a time.
-_BLOCK = 1 << 14
+REMEMBERED = 200_000
+#: Characters whose words are searched at a time, and those split into words.
+_BLOCK, _PART = 1 << 14, 1 << 20
+#: Texts whose pieces are returned at a time.
+_ROWS = 256
 
 
 def read_pieces(path: str) -> list[tuple[str, float, int | None]]:
@@ -117,6 +119,7 @@ class UnigramModel:
         self.byte_ids = {b: i for i, (_, _, b) in enumerate(pieces) if b is not None}
         self.surface = [bytes([b]) if b is not None else p.replace(MARK, " ").encode() for p, _, b in pieces]
         self.words = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+        self.between_words = re.compile(f"[^{MARK}](?={MARK})")
         self.known: dict[str, bytes] = {}
 
     def _bytes_of(self, char: str) -> list[int]:
@@ -172,19 +175,48 @@ class UnigramModel:
             out[i] = np.array(full, np.int32).tobytes()
         return out
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
-        """Piece ids of each text; NULL stays NULL, an empty text has none."""
-        split = [None if t is None else self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+    def _parts(self, text: str) -> Iterator[str]:
+        """The text with markers, cut between words about every ``_PART`` characters."""
+        marked, start = MARK + text.replace(" ", MARK), 0
+        while start < len(marked):
+            cut = self.between_words.search(marked, start + _PART)
+            end = cut.end() if cut else len(marked)
+            yield marked[start:end]
+            start = end
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        split = [self.words.findall(part) for part in parts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = sorted({w for words in split if words for w in words if w not in self.known}, key=len, reverse=True)
+        new = sorted({w for words in split for w in words if w not in self.known}, key=len, reverse=True)
         start = size = 0
         for i, word in enumerate(new):
             size += len(word) + 1
             if size > _BLOCK or i == len(new) - 1:
                 self.known.update(zip(new[start : i + 1], self._search(new[start : i + 1])))
                 start, size = i + 1, 0
-        return [None if w is None else np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.int32) for w in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Piece ids of each text; NULL stays NULL, an empty text has none."""
+        encoded: list[list[bytes]] = [[] for _ in texts]
+        waiting: list[tuple[int, str]] = []
+        size = 0
+
+        def finish() -> None:
+            for (row, _), ids in zip(waiting, self._encode_parts([part for _, part in waiting])):
+                encoded[row].append(ids)
+            waiting.clear()
+
+        for row, text in enumerate(texts):
+            for part in self._parts(text) if text else ():
+                waiting.append((row, part))
+                size += len(part)
+                if size > _PART:
+                    finish()
+                    size = 0
+        finish()
+        return [None if t is None else np.frombuffer(b"".join(ids), np.int32) for t, ids in zip(texts, encoded)]
 
     def decode(self, ids: np.ndarray | None) -> str | None:
         """The text of piece ids, without the space put before the first word."""
@@ -209,10 +241,12 @@ def encode_documents(docs: DataFrame, model: UnigramModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value  # stays in the process, with the words it remembers
+        model = shared.value
         for batch in batches:
-            texts = list(batch)
-            ids = model.encode(texts)
-            yield pd.DataFrame({"ids": ids, "same": [model.decode(i) == t for i, t in zip(ids, texts)]})
+            for start in range(0, len(batch), _ROWS):
+                texts = list(batch.iloc[start : start + _ROWS])
+                ids = model.encode(texts)
+                yield pd.DataFrame({"ids": ids, "same": [model.decode(i) == t for i, t in zip(ids, texts)]})
+        model.known.clear()
 
     return docs.withColumn("encoded", F.pandas_udf(encode, "ids array<int>, same boolean")("text"))
