@@ -17,3 +17,17 @@ def match_documents(docs: DataFrame, ids: DataFrame, how: str = "left_semi") ->
     wanted = ids.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().checkpoint()
     few = wanted.count() <= MAX_BROADCAST_IDS
     return docs.join(F.broadcast(wanted) if few else wanted.hint("merge"), "doc_id", how).select(docs.columns)
+
+
+#: Rows of a small table with one row per source or language.
+MAX_BROADCAST_RULES = 100_000
+
+
+def small_side(rules: DataFrame) -> DataFrame:
+    """``rules`` stored, and sent to every task if it has few rows.
+
+    Otherwise the documents of a frequent source or language would meet in
+    one task.
+    """
+    stored = rules.checkpoint()
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_RULES else stored

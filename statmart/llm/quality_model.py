@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmart.llm.matching import match_documents
+from statmart.llm.matching import match_documents, small_side
 
 ORDER = 4
 CLASSES = 64
@@ -158,7 +158,7 @@ def judge(scores: DataFrame, limits: DataFrame) -> DataFrame:
     A NULL language is a language like any other.  Documents without text are
     not kept; without trusted documents all others are.
     """
-    own = limits.where(~F.col("overall")).select(F.col("lang").alias("_lang"), F.col("limit").alias("_own"))
+    own = small_side(limits.where(~F.col("overall")).select(F.col("lang").alias("_lang"), F.col("limit").alias("_own")))
     every = limits.where("overall").select(F.col("limit").alias("_all"))
     joined = scores.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(F.broadcast(every), F.lit(True), "left")
     limit = F.coalesce("_own", "_all")
@@ -191,4 +191,4 @@ def keep_usual(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     perplexity, _, limits = _scores_and_limits(docs, labels)
     scored = docs.select(F.struct("*").alias("document"), "lang", perplexity("text").alias("perplexity"))
-    return judge(scored, limits.checkpoint()).where("kept").select("document.*")
+    return judge(scored, limits).where("kept").select("document.*")

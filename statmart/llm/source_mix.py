@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statmart.llm.matching import small_side
+
 #: A word is a run of characters other than space and the ASCII controls 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bits of the hash that each histogram adds, and the number of histograms.
@@ -98,7 +100,7 @@ def mix_sizes(sizes: DataFrame) -> DataFrame:
     Documents without words are taken zero words of; a NULL source is a source
     like any other; rows that repeat a ``doc_id`` are taken alike.
     """
-    s, r = sizes.alias("s"), mix_rules(sizes).alias("r")
+    s, r = sizes.alias("s"), small_side(mix_rules(sizes)).alias("r")
     joined = s.join(r, F.col("s.source").eqNullSafe(F.col("r.source")), "left")
     return joined.select(
         "s.doc_id", "s.source", "s.size", "r.source_size", "r.target", _times(F.col("s.doc_id")).alias("times"),
@@ -112,7 +114,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with their own columns, repeated as often as taken."""
-    rules = mix_rules(document_sizes(docs)).alias("r")
+    rules = small_side(mix_rules(document_sizes(docs))).alias("r")
     packed = docs.select(F.struct("*").alias("document"), "doc_id", "source").alias("d")
     joined = packed.join(rules, F.col("d.source").eqNullSafe(F.col("r.source")), "left")
     copies = F.explode(F.sequence(F.lit(1), F.col("times")))

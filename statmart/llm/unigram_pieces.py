@@ -70,8 +70,8 @@ class DoubleArrayTrie:
                 children[text[:end]] = []
                 children[text[: end - 1]].append(text[end - 1])
         size = 3 * len(children) + 2 * len(letters) + 2
-        self.base, self.check, self.value = (np.full(size, x, np.int32) for x in (0, -1, -1))
-        self.check[0] = size  # the root is nobody's child
+        self.base, self.check, self.value = (np.full(size + len(letters) + 1, x, np.int32) for x in (0, -1, -1))
+        self.check[0] = len(self.check)  # the root is nobody's child
         place, free = {"": 0}, 1
         for prefix in sorted(children, key=lambda p: (len(p), -len(children[p]), p)):
             node = place[prefix]
@@ -86,7 +86,7 @@ class DoubleArrayTrie:
                 start += 1
             bases, fits = np.array([start - codes[0]]), [0]
             while len(codes) > 1:  # the first offset at which every child finds an empty place
-                bases = np.flatnonzero(self.check[start : start + 4096] < 0) + start - codes[0]
+                bases = np.flatnonzero(self.check[start : min(start + 4096, size)] < 0) + start - codes[0]
                 fits = np.flatnonzero((self.check[bases[:, None] + codes] < 0).all(axis=1))
                 if len(fits):
                     break
