@@ -32,6 +32,9 @@ from statmart.streaming import responses as SR
 from statmart.streaming.common import file_stream
 from statmart.sources.tables import read_source
 
+#: Files that a stream takes into one micro-batch.
+FILES_PER_BATCH = 64
+
 
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "stat_records")
@@ -478,7 +481,7 @@ def refresh_restart_after_stop(spark: SparkSession, source_dir: str) -> DataFram
             RF.daily_full_refresh(spark, records, db, on_step=stop)
         except InterruptedError:
             pass
-    return RF.refresh_until_done(spark, records, db)
+    return RF.daily_full_refresh(spark, records, db)
 
 
 def mart_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -502,19 +505,19 @@ def mart_upsert_by_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_responses_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     work = CX.new_work_dir(spark, "stream_answers")
-    stream = file_stream(spark, f"{source_dir.rstrip('/')}/extract_responses.parquet")
+    stream = file_stream(spark, f"{source_dir.rstrip('/')}/extract_responses.parquet", FILES_PER_BATCH)
     return SR.stream_responses_to_raw(stream, f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint")
 
 
 def stream_latest_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     work = CX.new_work_dir(spark, "stream_latest")
-    stream = file_stream(spark, f"{source_dir.rstrip('/')}/stat_records.parquet")
+    stream = file_stream(spark, f"{source_dir.rstrip('/')}/stat_records.parquet", FILES_PER_BATCH)
     return SL.stream_latest_monthly(stream, f"{work}/store", f"{work}/checkpoint")
 
 
 def stream_section_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     work = CX.new_work_dir(spark, "stream_totals")
-    stream = file_stream(spark, f"{source_dir.rstrip('/')}/stat_records.parquet")
+    stream = file_stream(spark, f"{source_dir.rstrip('/')}/stat_records.parquet", FILES_PER_BATCH)
     return SL.stream_section_totals(stream, f"{work}/store", f"{work}/totals", f"{work}/checkpoint")
 
 

@@ -102,8 +102,11 @@ def seasonal_adjustment(series: DataFrame, key) -> DataFrame:
     raw = df.groupBy(*key, "moy").agg(F.median("_d").alias("_raw"))
     year = Window.partitionBy(*key)
     norm = raw.withColumn("_mean", F.avg("_raw").over(year)).withColumn("_k", F.count("_raw").over(year))
-    norm = norm.select(*key, "moy", "_raw", "_mean", "_k")
-    joined = df.join(norm, on=[*key, "moy"], how="left")
+    # Keys may be NULL, which a join on names would not match.
+    both = [*key, "moy"]
+    norm = norm.select(*[F.col(c).alias(f"_{c}") for c in both], "_raw", "_mean", "_k")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in both]
+    joined = df.join(norm, on=same, how="left")
     factor = F.when(F.col("_additive"), F.col("_raw") - F.col("_mean")).otherwise(
         F.when(F.col("_mean") != 0, F.col("_raw") / F.col("_mean"))
     )

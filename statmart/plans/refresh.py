@@ -62,24 +62,6 @@ def daily_full_refresh(spark: SparkSession, extract: DataFrame | str, database:
 refresh_staged = daily_full_refresh
 
 
-def refresh_until_done(
-    spark: SparkSession, extract: DataFrame | str, database: str, on_step: Hook = None, attempts: int = 10
-) -> DataFrame:
-    """Run the refresh, starting it again after a stop, until it completes.
-
-    A stop (any exception) leaves published tables whole; the next attempt
-    reloads the staging table and redoes every stage, replacing rather than
-    appending, so no table ends with rows twice.
-    """
-    last: Exception | None = None
-    for _ in range(attempts):
-        try:
-            return daily_full_refresh(spark, extract, database, on_step)
-        except Exception as exc:  # a stopped run: start again from the top
-            last = exc
-    raise RuntimeError(f"refresh did not complete in {attempts} attempts") from last
-
-
 def tables_present(spark: SparkSession, database: str, names=STAGE_TABLES) -> DataFrame:
     """Which refresh tables exist in ``database``."""
     rows = [(n, TB.table_exists(spark, _t(database, n))) for n in names]

@@ -70,9 +70,7 @@ def fetch_answers(
                     status, ctype, raw = send(url, q, timeout)
                     body = raw.decode("utf-8", errors="replace") if raw is not None else None
                 except Exception as exc:  # the answer is recorded as failed
-                    error = type(exc).__name__ + ": " + str(exc)
-                    if secret is not None:
-                        error = error.replace(secret[1], "***")
+                    error = type(exc).__name__  # a message may quote the credential
                 out.append((int(rid), attempt, status, ctype, body,
                             datetime.datetime.now(datetime.timezone.utc), error))
             yield pd.DataFrame(out, columns=["request_id", "attempt", "status", "content_type", "body",

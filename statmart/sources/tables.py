@@ -24,20 +24,7 @@ _lock = threading.Lock()
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one Parquet source table ``<base_dir>/<name>.parquet``."""
-    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A Parquet file splits only at row-group boundaries, so a small table in
-    one large file arrives as one or two tasks and everything up to the
-    first shuffle would run on one or two cores.  Such a scan is dealt out
-    round robin to all cores; a scan that already has enough splits (any
-    large input) is left alone and costs nothing extra.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_csv(
@@ -128,12 +115,13 @@ def load_append(spark: SparkSession, source: DataFrame | str, table: str) -> Non
     """Append an extract to ``table``, creating the table when absent.
 
     Nothing is deduplicated: loading the same extract twice holds it twice.
+    Columns are matched by name; one that the extract lacks is an error.
     """
     df = read_csv(spark, source) if isinstance(source, str) else source
     if not table_exists(spark, table):
         replace_table(df, table)
     else:
-        df.write.mode("append").insertInto(table)
+        df.select(spark.table(table).columns).write.mode("append").insertInto(table)
         spark.sql(f"REFRESH TABLE {table}")
 
 

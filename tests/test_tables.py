@@ -87,7 +87,7 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, scratch, stop_at):
 
     with pytest.raises(InterruptedError):
         RF.daily_full_refresh(spark, path, db, on_step=stop)
-    out = RF.refresh_until_done(spark, path, db)
+    out = RF.daily_full_refresh(spark, path, db)
     expected = _rows(S.single_plan_mart(TB.read_csv(spark, path)))
     assert _rows(out) == expected
     assert not TB.table_exists(spark, f"{db}.raw")
