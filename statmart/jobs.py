@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from statmart import context as CX
 from statmart.functions import labels as L
 from statmart.functions import periods as P
+from statmart.operators import changes as CH
 from statmart.operators import classify as CL
 from statmart.operators import components as CC
 from statmart.operators import reports as R
@@ -495,6 +496,11 @@ def mart_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(f"{MART_DDL}, stats_id string").parquet(path).select("stats_id", *S.MART_COLUMNS)
 
 
+def mart_changes_between_refreshes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a refresh added, removed and changed in each stored mart."""
+    return CH.mart_changes(read_source(spark, source_dir, "mart_versions"))
+
+
 def mart_upsert_by_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge each landing day's rows into a keyed mart store."""
     path = f"{CX.new_work_dir(spark, 'mart_upsert')}/store"
