@@ -18,8 +18,10 @@ from statmart.functions import periods as P
 from statmart.operators import changes as CH
 from statmart.operators import classify as CL
 from statmart.operators import components as CC
+from statmart.operators import history as HI
 from statmart.operators import reports as R
 from statmart.operators import revisions as RV
+from statmart.operators import sales as SA
 from statmart.operators import series as SE
 from statmart.operators import sketches as SK
 from statmart.operators import stages as S
@@ -565,3 +567,25 @@ def landing_lag_by_request(spark: SparkSession, source_dir: str) -> DataFrame:
 def series_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series months whose change is at least five times the usual change."""
     return SE.series_level_shifts(_latest(spark, source_dir))
+
+
+def mart_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value the mart has held and when it was current, as a stored table."""
+    t = _table(spark, "history", "mart_history")
+    TB.replace_table(HI.value_history(RF.landing_batches(_records(spark, source_dir))), t)
+    return TB.read_table(spark, t)
+
+
+def revision_window_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days after first publication each table's figures settle."""
+    return HI.revision_windows(read_source(spark, source_dir, "value_publications"))
+
+
+def growth_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each industry's contribution to the yearly growth of total sales."""
+    return SA.growth_contributions(_latest(spark, source_dir))
+
+
+def period_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published quarterly and yearly sales against the sum of their months."""
+    return SA.period_total_check(_records(spark, source_dir))

@@ -22,7 +22,7 @@ from statmart.operators import stages as S
 from statmart.operators.revisions import LATEST_KEY, monthly_records
 from statmart.sources import latest_store
 from statmart.sources import tables as TB
-from statmart.sources.responses import landed_answers, parse_landed, quarantine_lines, validate_answers
+from statmart.sources.responses import land_bodies, landed_answers, parse_landed, quarantine_lines, validate_answers
 
 STAGE_TABLES = ("raw", "monthly", "classified", "section_dim", "mart")
 # Steps of the refresh, in order; ``on_step`` is called after each one.
@@ -83,12 +83,14 @@ def load_append_and_count(spark: SparkSession, extract: DataFrame | str, table:
 
 
 def refresh_from_responses(spark: SparkSession, answers: DataFrame, database: str, work_dir: str) -> DataFrame:
-    """End to end from API answers: quarantine bad answers and lines, store
-    the parsed raw rows, then run the daily refresh over them."""
+    """End to end from API answers: land the good ones as CSV files, quarantine
+    bad answers and lines, store the parsed rows and run the daily refresh over
+    them.  Files are in ``landed``, the rest in ``quarantine`` of ``work_dir``."""
     validated = validate_answers(answers)
     validated.where(~F.col("ok")).select("response_id", "request_id", "reason", "body").write.parquet(
         f"{work_dir}/quarantine/answers")
     landed = landed_answers(answers).checkpoint()
+    land_bodies(landed.withColumn("landed", F.lit(True)), f"{work_dir}/landed").write.parquet(f"{work_dir}/report")
     quarantine_lines(landed).write.parquet(f"{work_dir}/quarantine/lines")
     TB.replace_table(parse_landed(landed), _t(database, "parsed_raw"))
     return daily_full_refresh(spark, spark.table(_t(database, "parsed_raw")), database)
@@ -132,20 +134,19 @@ def landing_batches(records: DataFrame) -> DataFrame:
 
 
 def merge_landing_batch(batch: DataFrame, store_path: str) -> None:
-    """Merge one landing batch (rows of :func:`landing_batches`) into the
-    keyed mart store; merging it again changes nothing."""
-    latest_store.merge_batch(batch.drop("batch"), store_path, LATEST_KEY)
+    """Merge whole landing days (rows of :func:`landing_batches`) into the keyed
+    mart store; merging a day again changes nothing."""
+    latest_store.merge_batches(batch, store_path, LATEST_KEY)
 
 
 def mart_upsert_by_landing(records: DataFrame, store_path: str) -> DataFrame:
-    """Merge the landing-day batches of ``records`` into the keyed mart store
-    at ``store_path`` and return its rows, one per series month.
+    """Merge the landing days of ``records`` into the keyed mart store at
+    ``store_path`` and return its rows, one per series month.
 
-    The merge keeps the latest revision per key, so folding all of the
-    batches in with one job gives exactly the table that merging them one
-    by one, in any order, would give (see ``latest_store``); one job keeps
-    the cost to a single pass however many landing days there are.
+    One job writes all days, each as its own batch of the store; a later run
+    with further days leaves the files of these untouched.
     """
-    merge_landing_batch(landing_batches(records), store_path)
-    spark = records.sparkSession
-    return latest_store.read_latest(spark, store_path, LATEST_KEY).select(*MART_UPSERT_COLUMNS)
+    batches = landing_batches(records)
+    merge_landing_batch(batches, store_path)
+    latest = latest_store.read_latest(records.sparkSession, store_path, LATEST_KEY, batches.schema)
+    return latest.select(*MART_UPSERT_COLUMNS)

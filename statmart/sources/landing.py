@@ -1,69 +1,53 @@
 """Landing folders: CSV files published whole.
 
-A landing folder holds one sub-folder per write, named so that later writes
-sort after earlier ones.  Spark's commit marks a finished write with a
-``_SUCCESS`` file; readers take the newest finished sub-folder, so they
-never see a half-written folder, and a write replaces the folder's content
-for every reader the moment it commits.
+Rows are written to a folder beside the target first and take its place when
+they are complete, so a reader never sees a half-written folder and a failed
+write leaves the old files readable.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PREFIX = "v-"
 
+def land_csv(df: DataFrame, folder: str) -> str | None:
+    """Write ``df`` as CSV with one header row, replacing what ``folder`` held.
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def land_csv(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as CSV with one header row into a new version of
-    ``folder``; returns the version path.  NULL is written as an empty field
-    and the empty string as a quoted empty field, so both read back as
-    written; timestamps keep their microseconds."""
-    version = f"{folder.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    NULL is written as an empty field and the empty string as a quoted empty
+    field, so both read back as written; timestamps keep their microseconds.
+    Earlier files are moved beside the folder, not deleted; returns where they
+    are now, or None if there were none.
+    """
+    spark = df.sparkSession
+    target, run = folder.rstrip("/"), uuid.uuid4().hex[:12]
+    staged, earlier = f"{target}.staged-{run}", f"{target}.earlier-{run}"
     # Spark's CSV writer trims spaces unless told otherwise; labels keep them.
     (df.write.mode("errorifexists").option("header", True).option("emptyValue", '""').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .option("encoding", "UTF-8").csv(version))
-    return version
-
-
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """Newest finished version of a landing folder, or None."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
-        return None
-    names = sorted(
-        (s.getPath().getName() for s in fs.listStatus(root)
-         if s.isDirectory() and s.getPath().getName().startswith(_PREFIX)),
-        reverse=True,
-    )
-    for name in names:
-        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{folder.rstrip('/')}/{name}"
-    return None
+     .option("encoding", "UTF-8").csv(staged))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    replaced = fs.exists(path(target))
+    if replaced and not fs.rename(path(target), path(earlier)):
+        raise OSError(f"cannot move the earlier files of {target}")
+    if not fs.rename(path(staged), path(target)):
+        if replaced:
+            fs.rename(path(earlier), path(target))
+        raise OSError(f"cannot move {staged} to {target}")
+    return earlier if replaced else None
 
 
 def read_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of a landing folder's current version, every column as text."""
-    version = current_version(spark, folder)
-    if version is None:
-        raise FileNotFoundError(f"no finished write in {folder}")
+    """Rows of a landing folder, every column as text."""
     # Unquoted empty fields are NULL; a quoted empty field is the empty
     # string, so the NULL marker must be something no field spells.
     return (spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8")
             .option("escape", '"').option("nullValue", "\u0000")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(version))
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
 
 
 def as_text(df: DataFrame) -> DataFrame:

@@ -1,87 +1,61 @@
 """A stored table that keeps the latest revision of every key.
 
-Merging keeps, per key, the row greatest by (landed_at, line_no, request_id).
-That merge is a maximum, so it is idempotent (merging a batch again changes
-nothing), commutative (batches may come in any order; an older batch never
-overwrites a newer value) and associative (merging several batches in one
-job equals merging them one by one).
-
-The table is partitioned by statistical table (``stats_id``) and, inside
-it, by a hashed ``slice`` of (item code, area code), the grain at which the
-statistics API answers.  A table holding a third of all rows is thus spread
-over many partitions, and a merge reads and replaces only the partitions its
-batch touches.  The merged rows are checkpointed first, so the write never
-reads the files it replaces.
+Every batch is its own partition.  Writing a batch again replaces that
+partition alone, so a stop in the middle of a write can lose nothing that
+another batch stored, and repeating the batch restores its own rows.  Which
+revision counts is settled on reading, as the greatest row by (landed_at,
+line_no, request_id): batches may come in any order, and an older one never
+hides a newer value.
+
+Reading costs one aggregation over all revisions kept.  ``compact`` writes the
+current rows as a new store when superseded ones have piled up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statmart.operators.revisions import latest_per_key
 
-PARTITION = "stats_id"
-SLICE = "slice"
-SLICES = 16
-
-
-def slice_of(slices: int = SLICES) -> Column:
-    """Partition slice of a row: a hash of its item and area codes."""
-    return F.pmod(F.xxhash64("tab_code", "area_code"), F.lit(slices)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """True when the store holds at least one partition folder.  (A write in
-    dynamic partition mode leaves no ``_SUCCESS`` marker at the root.)"""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(s.isDirectory() and s.getPath().getName().startswith(PARTITION + "=") for s in fs.listStatus(p))
-
-
-def read_store(spark: SparkSession, path: str, with_slice: bool = False) -> DataFrame:
-    """The stored rows (one per key).  Table ids are read as text."""
-    df = _read_text_partitions(spark, path)
-    return df if with_slice else df.drop(SLICE)
-
-
-def _read_text_partitions(spark: SparkSession, path: str) -> DataFrame:
-    # Read the data files' own schema, and the partition columns as text
-    # (table ids such as 0004100017 must keep their zeros).
-    data_schema = spark.read.parquet(path).drop(PARTITION, SLICE).schema
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_schema.fields)
-    return spark.read.schema(f"{ddl}, `{PARTITION}` string, `{SLICE}` int").parquet(path)
-
-
-def merge_batch(batch: DataFrame, path: str, key: Sequence[str], slices: int = SLICES) -> None:
-    """Fold ``batch`` into the store at ``path`` (created when absent)."""
-    spark = batch.sparkSession
-    key = list(key)
-    for needed in (PARTITION, "tab_code", "area_code"):
-        if needed not in key:
-            raise ValueError(f"the key must contain {needed}")
-    carry = [c for c in batch.columns if c not in key]
-    reduced = latest_per_key(batch, key, carry).withColumn(SLICE, slice_of(slices))
-    if _exists(spark, path):
-        stored = read_store(spark, path, with_slice=True).select(*batch.columns, SLICE)
-        touched = reduced.select(PARTITION, SLICE).distinct()
-        current = stored.join(touched, [PARTITION, SLICE], "left_semi")
-        merged = latest_per_key(current.unionByName(reduced), [*key, SLICE], carry).checkpoint()
-    else:
-        merged = reduced
-    data = [c for c in merged.columns if c not in (PARTITION, SLICE)]
-    # Rebalance on the partition columns: adaptive execution packs small
-    # partitions into few files and splits a hot table's slice across tasks.
-    (merged.select(*data, PARTITION, SLICE).hint("rebalance", PARTITION, SLICE)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION, SLICE).parquet(path))
-
-
-def read_latest(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """The store's current rows: the latest revision of every key."""
-    return read_store(spark, path)
+BATCH = "batch"
+
+
+def write_batches(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` under their ``batch``, replacing those batches alone."""
+    # Adaptive execution packs small batches into few files and splits large ones.
+    (rows.hint("rebalance", BATCH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH).parquet(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All stored rows with the columns of ``schema``; none if nothing was stored."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.read.schema(schema).parquet(path)
+
+
+def merge_batches(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Fold ``rows`` into the store at ``path``, one partition for each ``batch``.
+
+    A batch must hold all of its rows: merging it again replaces it.
+    """
+    carry = [c for c in rows.columns if c not in key and c != BATCH]
+    write_batches(latest_per_key(rows, [BATCH, *key], carry), path)
+
+
+def read_latest(spark: SparkSession, path: str, key: Sequence[str], schema: StructType) -> DataFrame:
+    """The latest revision of every key in the store."""
+    carry = [f.name for f in schema if f.name not in key and f.name != BATCH]
+    return latest_per_key(read_batches(spark, path, schema), key, carry)
+
+
+def compact(spark: SparkSession, path: str, new_path: str, key: Sequence[str], schema: StructType) -> None:
+    """Write the current rows of the store at ``path`` as a new store.
+
+    Later batches go to ``new_path``; the old store stays for running readers.
+    """
+    write_batches(read_latest(spark, path, key, schema).withColumn(BATCH, F.lit("compacted")), new_path)

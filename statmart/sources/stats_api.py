@@ -25,18 +25,26 @@ ANSWER_SCHEMA = (
 Transport = Callable[[str, dict, float], tuple[int, str, bytes]]
 
 
-def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str, bytes]:
-    """GET ``url`` with query ``params`` using the standard library."""
-    import urllib.error
-    import urllib.parse
-    import urllib.request
+def http_transport() -> Transport:
+    """A transport that gets the URL with the parameters as its query.
 
-    full = url + ("&" if "?" in url else "?") + urllib.parse.urlencode(params) if params else url
-    try:
-        with urllib.request.urlopen(full, timeout=timeout) as resp:
-            return resp.status if hasattr(resp, "status") else 200, resp.headers.get("Content-Type"), resp.read()
-    except urllib.error.HTTPError as err:
-        return err.code, err.headers.get("Content-Type") if err.headers else None, err.read() or b""
+    It uses the standard library alone, so workers need not have this package.
+    """
+
+    def get(url: str, params: dict, timeout: float) -> tuple[int, str, bytes]:
+        import urllib.error
+        import urllib.parse
+        import urllib.request
+
+        query = urllib.parse.urlencode(params)
+        full = f"{url}{'&' if '?' in url else '?'}{query}" if query else url
+        try:
+            with urllib.request.urlopen(full, timeout=timeout) as answer:
+                return answer.status or 200, answer.headers.get("Content-Type"), answer.read()
+        except urllib.error.HTTPError as err:
+            return err.code, err.headers.get("Content-Type") if err.headers else None, err.read() or b""
+
+    return get
 
 
 def fetch_answers(
@@ -51,7 +59,7 @@ def fetch_answers(
     ``credential`` is a (parameter name, value) pair added to every request;
     it is never written to the output and is removed from error texts.
     """
-    send = transport or http_transport
+    send = transport or http_transport()
     secret = credential
 
     def fetch(batches):

@@ -3,7 +3,9 @@
 A replaced table is written to a fresh version folder and only then does the
 catalog entry switch to it, so a reader sees the old rows or the new rows,
 never a mix, and a job stopped mid-write leaves the published table intact.
-Tables are external Parquet tables; a version folder is never reused.
+Tables are external Parquet tables; a version folder is never reused.  Of the
+versions that this process wrote, the current one and the one before it stay,
+so that running readers can finish; those of other processes are left alone.
 Dropping a table removes the data folders this process wrote for it and
 leaves any other folder in place.
 """
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 # staging table can remove exactly the data this process created.
 _written: dict[str, list[str]] = {}
 _lock = threading.Lock()
+#: Versions of a table that stay after a replacement, the current one included.
+KEPT_VERSIONS = 2
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -58,21 +62,40 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def _name_parts(table: str) -> list[str]:
+    return [part.strip("`") for part in table.split(".")]
+
+
 def _database_location(spark: SparkSession, table: str) -> str:
-    parts = table.split(".")
+    parts = _name_parts(table)
     db = parts[-2] if len(parts) > 1 else spark.catalog.currentDatabase()
     return spark.catalog.getDatabase(db).locationUri.rstrip("/")
 
 
 def _new_version_path(spark: SparkSession, table: str) -> str:
-    name = table.split(".")[-1]
+    name = _name_parts(table)[-1]
     return f"{_database_location(spark, table)}/{name}/v-{uuid.uuid4().hex}"
 
 
+def _written_key(spark: SparkSession, table: str) -> str:
+    parts = _name_parts(table)
+    if len(parts) == 1:
+        parts.insert(0, spark.catalog.currentDatabase())
+    return ":".join([spark.sparkContext.applicationId, *parts])
+
+
 def _register(spark: SparkSession, table: str, path: str) -> None:
-    key = spark.sparkContext.applicationId + ":" + table
     with _lock:
-        _written.setdefault(key, []).append(path)
+        _written.setdefault(_written_key(spark, table), []).append(path)
+
+
+def _remove_superseded(spark: SparkSession, table: str) -> None:
+    with _lock:
+        versions = _written[_written_key(spark, table)]
+        old = versions[:-KEPT_VERSIONS]
+        del versions[:-KEPT_VERSIONS]
+    for path in old:
+        _delete_path(spark, path)
 
 
 def _same_schema(a, b) -> bool:
@@ -85,6 +108,8 @@ def replace_table(df: DataFrame, table: str) -> None:
     The rows are written completely to a new version folder first; then the
     table is created, pointed at the new folder, or (when the schema
     changes) re-created over it.  The old version stays untouched until then.
+    Between the two steps of a re-creation the catalog lacks the table; after a
+    stop there, replacing it again restores it.
     """
     spark = df.sparkSession
     path = _new_version_path(spark, table)
@@ -103,6 +128,7 @@ def replace_table(df: DataFrame, table: str) -> None:
             raise ValueError(f"{table} is a managed table; replace_table only swaps external tables")
         spark.sql(f"DROP TABLE {table}")
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    _remove_superseded(spark, table)
 
 
 def load_overwrite(spark: SparkSession, source: DataFrame | str, table: str) -> None:
@@ -145,8 +171,8 @@ def drop_table(spark: SparkSession, table: str, if_exists: bool = False) -> None
         if if_exists:
             return
         raise ValueError(f"table {table} does not exist")
+    key = _written_key(spark, table)
     spark.sql(f"DROP TABLE {table}")
-    key = spark.sparkContext.applicationId + ":" + table
     with _lock:
         paths = _written.pop(key, [])
     for p in paths:

@@ -8,39 +8,27 @@ good answer without data lines replaces earlier rows with none.  Each good
 answer also stores one marker row (no line number), so that answer is known
 even when it carries no lines.
 
-The store is partitioned by a hash slice of the request id; a batch reads
-and rewrites only the slices it touches, so the store stays one copy of the
-current rows however many batches have run, and replaying a batch after a
-restart leaves it unchanged.
+Every micro-batch is its own partition of the store, and reading picks each
+request's answer.  A batch replayed after a restart replaces its own rows and
+touches no others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from statmart.sources.latest_store import BATCH, read_batches, write_batches
 from statmart.sources.responses import RAW_COLUMNS, parse_landed, validate_answers, with_checks
 from statmart.streaming.common import run_to_end
 
-SLICE = "slice"
-SLICES = 16
 STORE_SCHEMA = (
     "request_id bigint, line_no int, item string, industry string, area string, period string, "
-    "unit string, value bigint, response_id bigint, attempt int, slice int"
+    "unit string, value bigint, response_id bigint, attempt int"
 )
 
 
-def _slice():
-    return F.pmod(F.xxhash64("request_id"), F.lit(SLICES)).cast("int")
-
-
-def _store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(s.getPath().getName().startswith(SLICE + "=") for s in fs.listStatus(p))
-
-
 def _best_rows(rows: DataFrame) -> DataFrame:
     """Rows of each request's answer with the highest (attempt, response_id)."""
     best = rows.groupBy("request_id").agg(F.max(F.struct("attempt", "response_id")).alias("_b")).select(
@@ -49,39 +37,25 @@ def _best_rows(rows: DataFrame) -> DataFrame:
 
 
 def merge_answers_batch(store_path: str, quarantine_path: str):
+    """foreachBatch function storing the rows of good answers and setting bad
+    answers aside."""
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checked = with_checks(batch)
-        good = checked.where(F.coalesce((F.col("status") == 200) & F.col("header_ok"), F.lit(False)))
+        good = with_checks(batch).where(F.coalesce((F.col("status") == 200) & F.col("header_ok"), F.lit(False)))
         parsed = parse_landed(good, carry=("response_id", "attempt"))
-        markers = good.select(
-            "request_id", F.lit(None).cast("int").alias("line_no"),
-            *[F.lit(None).cast(t).alias(c) for c, t in
-              (("item", "string"), ("industry", "string"), ("area", "string"), ("period", "string"),
-               ("unit", "string"), ("value", "bigint"))],
-            "response_id", "attempt",
-        )
-        new = parsed.unionByName(markers).withColumn(SLICE, _slice())
-        if _store_exists(spark, store_path):
-            touched = new.select(SLICE).distinct()
-            current = spark.read.schema(STORE_SCHEMA).parquet(store_path).join(touched, SLICE, "left_semi")
-            merged = _best_rows(current.unionByName(new)).checkpoint()
-        else:
-            merged = _best_rows(new)
-        (merged.hint("rebalance", SLICE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SLICE).parquet(store_path))
+        markers = good.select("request_id", "response_id", "attempt")
+        rows = parsed.unionByName(markers, allowMissingColumns=True)
+        write_batches(rows.withColumn(BATCH, F.lit(batch_id)), store_path)
         bad = validate_answers(batch).where(~F.col("ok")).select("response_id", "request_id", "reason", "body")
-        (bad.withColumn("batch", F.lit(str(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(quarantine_path))
+        write_batches(bad.withColumn(BATCH, F.lit(batch_id)), quarantine_path)
 
     return merge
 
 
 def read_stream_raw(spark: SparkSession, store_path: str) -> DataFrame:
-    """The raw rows held by the store (answer markers left out)."""
-    stored = spark.read.schema(STORE_SCHEMA).parquet(store_path)
-    return stored.where(F.col("line_no").isNotNull()).select(*RAW_COLUMNS)
+    """The raw rows of each request's best answer (markers left out)."""
+    stored = read_batches(spark, store_path, StructType.fromDDL(STORE_SCHEMA))
+    return _best_rows(stored).where(F.col("line_no").isNotNull()).select(*RAW_COLUMNS)
 
 
 def stream_responses_to_raw(answers: DataFrame, store_path: str, quarantine_path: str, checkpoint: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from compare import duck, multiset_diff, rows_of_duck, rows_of_spark
 from statmart import jobs
 from statmart.functions import labels_sql as LQ
+from statmart.operators import history_sql as HQ
 from statmart.operators import reports_sql as RQ
 from statmart.operators import revisions_sql as VQ
 from statmart.operators import stages_sql as SQ
@@ -67,6 +68,10 @@ CASES = {
     "series_outliers": VQ.SERIES_OUTLIERS,
     "series_level_shifts": VQ.SERIES_LEVEL_SHIFTS,
     "drop_table": FQ.DROP_STEPS,
+    "mart_history": HQ.VALUE_HISTORY,
+    "revision_window_report": HQ.REVISION_WINDOWS,
+    "growth_contributions": HQ.GROWTH_CONTRIBUTIONS,
+    "period_total_check": HQ.PERIOD_TOTALS,
 }
 
 ORDERED = {

@@ -73,3 +73,40 @@ def test_fetch_land_and_read_two_requests(spark, scratch):
     raw = read_csv(spark, landing)
     assert raw.count() == 40
     assert raw.where(F.col("表章項目") == "表章項目").count() == 0
+
+
+def test_default_transport_travels_without_the_package(spark, scratch):
+    import pickle
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from statmart.sources.stats_api import http_transport
+
+    source, function = os.path.join(scratch, "answer.csv"), os.path.join(scratch, "transport")
+    with open(source, "w", encoding="utf-8") as f:
+        f.write(HEADER)
+    with open(function, "wb") as f:
+        f.write(cloudpickle.dumps(http_transport(), pickle.HIGHEST_PROTOCOL))
+    # A process that cannot import the package, as on a plain worker.
+    code = ("import pickle, sys; sys.modules['statmart'] = None; "
+            "print(pickle.load(open(sys.argv[1], 'rb'))('file://' + sys.argv[2], {}, 5)[0])")
+    done = subprocess.run([sys.executable, "-c", code, function, source], capture_output=True, text=True, cwd=scratch)
+    assert done.stdout.strip() == "200", done.stderr
+
+
+def test_malformed_address_leaves_no_credential(spark):
+    # The key is made up; its URL-encoded form must not appear either.
+    req = spark.createDataFrame([(1, "no address", {})], "request_id bigint, url string, params map<string,string>")
+    row = fetch_answers(req, credential=("appId", "made up/key")).first()
+    assert row.status is None and row.error == "ValueError"
+
+
+def test_landing_under_a_full_address(spark, scratch):
+    answers = spark.createDataFrame(
+        [(1, 1, 1, 200, HEADER + "\n売上高,37通信業,全国,2020年1月,百万円,5\n")],
+        "response_id bigint, request_id bigint, attempt int, status int, body string")
+    for folder in (f"file:{scratch}/a", f"{scratch}/b"):
+        assert RS.extract_and_land(answers.select("request_id"), answers, folder).first().landed
+    assert os.listdir(f"{scratch}/a") == os.listdir(f"{scratch}/b") == ["1.csv"]

@@ -115,8 +115,10 @@ def test_land_csv_round_trip(spark, scratch):
         [("a,b", None, "", 'q"x', 12), (" 全国 ", "x", "y", "z", None)],
         "c1 string, c2 string, c3 string, c4 string, v bigint")
     folder = os.path.join(scratch, "land")
-    LD.land_csv(spark.createDataFrame([("old",)], "c1 string"), folder)
-    LD.land_csv(df, folder)
+    spark.createDataFrame([("old",)], "c1 string").write.csv(folder, header=True)
+    earlier = LD.land_csv(df, folder)
+    assert [r.c1 for r in spark.read.csv(earlier, header=True).collect()] == ["old"]
+    assert spark.read.csv(folder, header=True).count() == 2
     back = LD.read_landed_folder(spark, folder)
     assert back.columns == ["c1", "c2", "c3", "c4", "v"]
     assert _rows(back) == _rows(LD.as_text(df))
@@ -168,5 +170,38 @@ def test_batches_merged_one_by_one_in_any_order_equal_one_merge(spark, sf001, sc
     all_at_once = RF.mart_upsert_by_landing(records, os.path.join(scratch, "all_at_once"))
     from statmart.sources import latest_store
 
-    stored = latest_store.read_latest(spark, one_by_one, RF.LATEST_KEY).select(*RF.MART_UPSERT_COLUMNS)
+    stored = latest_store.read_latest(spark, one_by_one, RF.LATEST_KEY, batches.schema).select(*RF.MART_UPSERT_COLUMNS)
     assert _rows(stored) == _rows(all_at_once)
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(folder) for f in fs}
+
+
+def test_a_lost_batch_comes_back_when_merged_again(spark, sf001, scratch):
+    from statmart.sources import latest_store
+
+    batches = RF.landing_batches(spark.read.parquet(os.path.join(sf001, "stat_records.parquet")))
+    store, compacted = os.path.join(scratch, "store"), os.path.join(scratch, "compacted")
+    RF.merge_landing_batch(batches, store)
+    read = lambda path: latest_store.read_latest(spark, path, RF.LATEST_KEY, batches.schema).select(*RF.MART_UPSERT_COLUMNS)
+    before = _rows(read(store))
+    day = sorted(d for d in os.listdir(store) if d.startswith("batch="))[0]
+    # What a stop in the middle of replacing this batch leaves behind.
+    os.rename(os.path.join(store, day), os.path.join(scratch, "lost"))
+    others = {f: t for f, t in _files(store).items() if "batch=" in f}
+    RF.merge_landing_batch(batches.where(F.col("batch") == day.removeprefix("batch=")), store)
+    assert _rows(read(store)) == before
+    assert others.items() <= _files(store).items()
+    latest_store.compact(spark, store, compacted, RF.LATEST_KEY, batches.schema)
+    assert _rows(read(compacted)) == before
+    assert spark.read.parquet(compacted).count() == sum(before.values())
+
+
+def test_replaced_tables_keep_two_versions(spark):
+    db = CX.new_database(spark, "t_versions")
+    for i in range(5):
+        TB.replace_table(spark.range(i + 1), f"`{db}`.`t`" if i % 2 else f"{db}.t")
+    folder = spark.catalog.getDatabase(db).locationUri.removeprefix("file:")
+    assert spark.table(f"{db}.t").count() == 5
+    assert os.listdir(folder) == ["t"] and len(os.listdir(os.path.join(folder, "t"))) == TB.KEPT_VERSIONS
