@@ -3,13 +3,13 @@
 Publishers revise figures: a provisional month (period ending in ``p``) is
 later landed again as final, and whole files are sometimes loaded twice.
 These transforms keep one value per series and month, or count exact
-repeats, with map-side partial aggregation so only one candidate row per
-key and partition crosses the shuffle.
+repeats, reduced before the shuffle so that only one candidate row per key
+and partition crosses it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmart.functions import periods as P
@@ -29,14 +29,13 @@ def monthly_records(records: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, key, carry) -> DataFrame:
     """One row per ``key``: the row greatest by :data:`REVISION_ORDER`.
 
-    ``max`` over a struct compares its fields in order, so the winning
-    struct carries the row's other columns along.  Rows equal in the order
+    Every map task sends only its own greatest row of a key, so copies and
+    revisions of one key never gather in one task.  Rows equal in the order
     fields are copies, so any of them is the same answer.
     """
     fields = list(REVISION_ORDER) + [c for c in carry if c not in REVISION_ORDER]
-    best = F.max(F.struct(*fields)).alias("_best")
-    out = df.groupBy(*key).agg(best)
-    return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in fields])
+    order = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in REVISION_ORDER])
+    return df.select(*key, *fields, F.row_number().over(order).alias("_rank")).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_revision_monthly(records: DataFrame) -> DataFrame:

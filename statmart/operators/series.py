@@ -28,18 +28,12 @@ def dated_series(latest: DataFrame, require_value: bool = False) -> DataFrame:
 def missing_months(latest: DataFrame, key=SERIES_KEY) -> DataFrame:
     """Months strictly inside each series' reported span that it does not report.
 
-    Each series collects its distinct month indexes (at most one per calendar
-    month of its span), and the gaps are the indexes of the full span that
-    are not among them.
+    Each reported month is compared with the next one, and only the gaps
+    between them are written out.
     """
-    df = dated_series(latest)
-    g = df.groupBy(*key).agg(
-        F.min("mi").alias("lo"), F.max("mi").alias("hi"), F.collect_set("mi").alias("seen")
-    )
-    inner = F.when(
-        F.col("hi") - F.col("lo") >= 2, F.sequence(F.col("lo") + 1, F.col("hi") - 1)
-    ).otherwise(F.array().cast("array<int>"))
-    gaps = g.select(*key, F.explode(F.array_except(inner, F.col("seen"))).alias("mi"))
+    after = F.lead("mi").over(Window.partitionBy(*key).orderBy("mi"))
+    steps = dated_series(latest).select(*key, "mi", after.alias("after")).where(F.col("after") - F.col("mi") > 1)
+    gaps = steps.select(*key, F.explode(F.sequence(F.col("mi") + 1, F.col("after") - 1)).alias("mi"))
     return gaps.select(*key, month_from_index("mi").alias("month"))
 
 

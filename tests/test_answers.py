@@ -161,3 +161,21 @@ def test_landing_lag_matches_reference(answers):
         g = got[k]
         assert g[0] == n and g[1] == first
         assert (g[2] is None and lag is None) or abs(g[2] - lag) < 1e-6
+
+
+def test_refresh_lands_good_answers_and_builds_their_mart(answers, spark, scratch):
+    from statmart import context as CX
+    from statmart.operators import stages as S
+    from statmart.plans import refresh as RF
+
+    responses, _, rows = answers
+    good = {rid: r for rid, r in A.latest_by_request(rows).items() if r["status"] == 200 and A.header_ok(r["body"])}
+    mart = RF.refresh_from_responses(spark, responses, CX.new_database(spark, "t_answers"), scratch)
+    raw = spark.createDataFrame(
+        [x for rid, r in good.items() for x in A.parse(rid, r["body"])],
+        "request_id bigint, line_no int, item string, industry string, area string, period string, unit string, value bigint")
+    assert Counter(map(tuple, mart.collect())) == Counter(map(tuple, S.single_plan_mart(raw).collect()))
+    assert set(os.listdir(f"{scratch}/landed")) == {f"{rid}.csv" for rid in good}
+    some = min(good)
+    with open(f"{scratch}/landed/{some}.csv", "rb") as f:
+        assert f.read() == good[some]["body"].encode()

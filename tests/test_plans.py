@@ -34,3 +34,9 @@ def test_whole_label_nfkc_runs_after_the_distinct(spark, sf001):
     python_at = plan.find("ArrowEvalPython")
     agg_at = plan.find("HashAggregate", python_at)
     assert python_at >= 0 and agg_at > python_at
+
+
+def test_latest_revision_is_reduced_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.latest_revision_monthly(spark, sf001))
+    # The last line of a plan runs first.
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange hashpartitioning")
