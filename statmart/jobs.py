@@ -26,8 +26,10 @@ from statmart.operators import series as SE
 from statmart.operators import sketches as SK
 from statmart.operators import stages as S
 from statmart.operators import totals as T
+from statmart.plans import incremental as IR
 from statmart.plans import refresh as RF
 from statmart.sources import landing as LD
+from statmart.sources import recordings as RC
 from statmart.sources import responses as RS
 from statmart.sources import tables as TB
 from statmart.streaming import latest as SL
@@ -391,6 +393,26 @@ def extract_and_land(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/report").select("request_id", "status", "landed", "data_lines")
 
 
+def fetch_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ask for every request, with recorded answers in place of the live API;
+    land good answers and quarantine the others."""
+    work = CX.new_work_dir(spark, "fetch")
+    api = RC.store_recordings(read_source(spark, source_dir, "recorded_answers"), f"{work}/recordings")
+    return IR.fetch_and_validate(_requests(spark, source_dir), api, f"{work}/landing", work).drop("body")
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ask only for tables updated since they last landed, and merge the good
+    answers into the stored mart."""
+    work = CX.new_work_dir(spark, "incremental")
+    api = RC.store_recordings(read_source(spark, source_dir, "recorded_answers"), f"{work}/recordings")
+    records = _records(spark, source_dir)
+    due = IR.due_requests(_requests(spark, source_dir), read_source(spark, source_dir, "stats_tables"), records)
+    answers = IR.fetch_and_validate(due, api, f"{work}/landing", work)
+    IR.merge_records(records, f"{work}/mart")
+    return IR.merge_answers(due, answers, f"{work}/mart", "fetched")
+
+
 def retry_failed_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return RS.retry_failed_requests(_requests(spark, source_dir), _responses(spark, source_dir))
 

@@ -26,15 +26,15 @@ def monthly_records(records: DataFrame) -> DataFrame:
     return records.where(P.is_monthly("period")).withColumn("date", P.period_date_text("period"))
 
 
-def latest_per_key(df: DataFrame, key, carry) -> DataFrame:
-    """One row per ``key``: the row greatest by :data:`REVISION_ORDER`.
+def latest_per_key(df: DataFrame, key, carry, revision=REVISION_ORDER) -> DataFrame:
+    """One row per ``key``: the row greatest by the columns of ``revision``.
 
     Every map task sends only its own greatest row of a key, so copies and
     revisions of one key never gather in one task.  Rows equal in the order
     fields are copies, so any of them is the same answer.
     """
-    fields = list(REVISION_ORDER) + [c for c in carry if c not in REVISION_ORDER]
-    order = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in REVISION_ORDER])
+    fields = list(revision) + [c for c in carry if c not in revision]
+    order = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in revision])
     return df.select(*key, *fields, F.row_number().over(order).alias("_rank")).where(F.col("_rank") == 1).drop("_rank")
 
 

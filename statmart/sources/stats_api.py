@@ -1,6 +1,7 @@
 """Fetch statistics API answers on executors.
 
-Requests are rows (request_id, url, params as a map); each executor task
+Requests are rows (request_id, url, params); ``params`` is a map, or a list of
+(name, value) pairs where a name may repeat.  Each executor task
 fetches its requests through a transport function and returns one answer row
 per request: status, content type, body and fetch time, with failures
 (timeouts, refused connections) recorded as NULL status instead of raised,
@@ -15,14 +16,17 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 ANSWER_SCHEMA = (
     "request_id bigint, attempt int, status int, content_type string, body string, "
     "fetched_at timestamp, error string"
 )
 
-# transport(url, params, timeout) -> (status, content_type, body bytes)
-Transport = Callable[[str, dict, float], tuple[int, str, bytes]]
+# transport(url, params, timeout) -> (status, content_type, body bytes), or None
+# when nobody answers.  It gets params as a dict or list of pairs, as requested.
+Transport = Callable[[str, dict | list, float], tuple[int, str, bytes] | None]
 
 
 def http_transport() -> Transport:
@@ -31,12 +35,13 @@ def http_transport() -> Transport:
     It uses the standard library alone, so workers need not have this package.
     """
 
-    def get(url: str, params: dict, timeout: float) -> tuple[int, str, bytes]:
+    def get(url: str, params: dict | list, timeout: float) -> tuple[int, str, bytes]:
         import urllib.error
         import urllib.parse
         import urllib.request
 
-        query = urllib.parse.urlencode(params)
+        pairs = params.items() if isinstance(params, dict) else params
+        query = urllib.parse.urlencode([(name, "" if value is None else value) for name, value in pairs])
         full = f"{url}{'&' if '?' in url else '?'}{query}" if query else url
         try:
             with urllib.request.urlopen(full, timeout=timeout) as answer:
@@ -57,28 +62,37 @@ def fetch_answers(
     """One answer row per request row, fetched inside executor tasks.
 
     ``credential`` is a (parameter name, value) pair added to every request;
-    it is never written to the output and is removed from error texts.
+    it is never written to the output and is masked where an answer quotes it.
     """
     send = transport or http_transport()
     secret = credential
+    as_pairs = isinstance(requests.schema["params"].dataType, ArrayType)
 
     def fetch(batches):
         import datetime
+        import html
+        import urllib.parse
 
         import pandas as pd
 
+        key = secret[1] if secret else None
+        forms = {key, urllib.parse.quote(key, safe=""), urllib.parse.quote_plus(key), html.escape(key)} if key else ()
         for pdf in batches:
             out = []
             for rid, url, params in zip(pdf["request_id"], pdf["url"], pdf["params"]):
-                q = dict(params or {})
-                if secret is not None:
-                    q[secret[0]] = secret[1]
+                if as_pairs:
+                    q = [(p["name"], p["value"]) for p in (params if params is not None else [])]
+                    q += [secret] if secret else []
+                else:
+                    q = dict(params or {}) | dict([secret] if secret else [])
                 status = ctype = body = error = None
                 try:
-                    status, ctype, raw = send(url, q, timeout)
+                    status, ctype, raw = send(url, q, timeout) or (None, None, None)
                     body = raw.decode("utf-8", errors="replace") if raw is not None else None
                 except Exception as exc:  # the answer is recorded as failed
                     error = type(exc).__name__  # a message may quote the credential
+                for form in forms if body else ():  # error pages may quote the request
+                    body = body.replace(form, "***")
                 out.append((int(rid), attempt, status, ctype, body,
                             datetime.datetime.now(datetime.timezone.utc), error))
             yield pd.DataFrame(out, columns=["request_id", "attempt", "status", "content_type", "body",
@@ -88,11 +102,6 @@ def fetch_answers(
 
 
 def requests_from_extract(extract_requests: DataFrame) -> DataFrame:
-    """(request_id, url, params map) from stored requests whose parameters
-    are an ordered list of (name, value) pairs."""
-    from pyspark.sql import functions as F
-
-    return extract_requests.select(
-        "request_id", F.col("endpoint").alias("url"),
-        F.map_from_entries(F.transform("params", lambda p: F.struct(p["name"], p["value"]))).alias("params"),
-    )
+    """(request_id, url, params) from stored requests whose parameters are an
+    ordered list of (name, value) pairs."""
+    return extract_requests.select("request_id", F.col("endpoint").alias("url"), "params")

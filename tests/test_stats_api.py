@@ -48,7 +48,7 @@ def test_requests_from_stored_parameters(spark, sf001):
     req = requests_from_extract(stored)
     assert req.count() == stored.count()
     first = req.where(F.size("params") > 0).first()
-    assert "table" in first.params
+    assert "table" in dict(first.params)
 
 
 def test_fetch_land_and_read_two_requests(spark, scratch):
@@ -110,3 +110,15 @@ def test_landing_under_a_full_address(spark, scratch):
     for folder in (f"file:{scratch}/a", f"{scratch}/b"):
         assert RS.extract_and_land(answers.select("request_id"), answers, folder).first().landed
     assert os.listdir(f"{scratch}/a") == os.listdir(f"{scratch}/b") == ["1.csv"]
+
+
+def test_answer_that_quotes_the_credential_is_masked(spark):
+    # The key and the error page are made up.
+    def transport(url, params, timeout):
+        from urllib.parse import urlencode
+
+        return 403, "text/html", f"{params['appId']} refused: {urlencode(params)}".encode()
+
+    req = spark.createDataFrame([(1, "http://api", {})], "request_id bigint, url string, params map<string,string>")
+    row = fetch_answers(req, transport, credential=("appId", "made up/key")).first()
+    assert row.body == "*** refused: appId=***"
