@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,16 +77,18 @@ def measure_text(text: str | None, compress) -> tuple:
     )
 
 
-def _measure_batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    names = [field.split()[0] for field in MEASURES.split(",")]
+def _measure_batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    names, kinds = zip(*(field.split() for field in MEASURES.split(",")))
+    kinds = [{"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}[kind] for kind in kinds]
     compress = zstandard.ZstdCompressor(level=3).compress
     for batch in texts:
-        yield pd.DataFrame([measure_text(t, compress) for t in batch], columns=names)
+        rows = [measure_text(t.as_py(), compress) for t in batch]  # one text in memory at a time
+        yield pa.StructArray.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
 
 
 def text_measures(text: Column) -> Column:
     """Counts and compression ratios of each text, as one struct column."""
-    return F.pandas_udf(_measure_batches, MEASURES)(text)
+    return F.arrow_udf(_measure_batches, MEASURES)(text)
 
 
 def base_failed(m: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,14 +70,14 @@ def ngram_codes(text: str) -> Iterator[np.ndarray]:
         yield codes
 
 
-def _count_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = np.zeros(CLASSES**ORDER, np.int32)
-        for text in batch["text"]:
-            for codes in ngram_codes(text):
+        for text in batch.column("text"):  # one text in memory at a time
+            for codes in ngram_codes(text.as_py()):
                 np.add.at(counts, codes, 1)
         seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"gram": seen, "n": counts[seen].astype(np.int64)})
+        yield pa.RecordBatch.from_pydict({"gram": seen, "n": counts[seen].astype(np.int64)})
 
 
 def _discounts(grams: DataFrame) -> list[float]:
@@ -95,7 +95,7 @@ def train_model(trusted: DataFrame) -> np.ndarray:
     character is equally likely.
     """
     texts = trusted.select("text").where(F.col("text").isNotNull())
-    grams = texts.mapInPandas(_count_ngrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = texts.mapInArrow(_count_ngrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     levels = {ORDER: grams.checkpoint()}
     for k in range(ORDER - 1, 0, -1):  # lower orders count the characters seen before an n-gram
         levels[k] = levels[k + 1].groupBy((F.col("gram") % CLASSES**k).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
@@ -123,8 +123,8 @@ def perplexity_column(spark: SparkSession, model: np.ndarray):
     shared = spark.sparkContext.broadcast(model)
     usual = float(np.log(CLASSES) / 2)
 
-    @F.pandas_udf("double")
-    def perplexity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def perplexity(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = shared.value
 
         def of(text: str | None) -> float | None:
@@ -134,7 +134,7 @@ def perplexity_column(spark: SparkSession, model: np.ndarray):
             return float(np.exp((loss + usual * PRIOR_CHARS) / (len(text) + PRIOR_CHARS)))
 
         for batch in texts:
-            yield pd.Series([of(t) for t in batch], dtype="float64")
+            yield pa.array((of(t.as_py()) for t in batch), pa.float64())
 
     return perplexity
 
