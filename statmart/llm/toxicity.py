@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 #: Reviewed documents that the model learns from at most, chosen by hash.
 MAX_TRAINING = 200_000
-#: Weight of the prior as a share of the training words.
-PRIOR_SHARE = 0.01
-#: A word scores only if its log-odds exceed 0 by this many standard errors.
+#: Weight of the prior as a share of a word's own count, and at least: without
+#: that, the odds of a word that clean text never holds would have no bound.
+PRIOR_SHARE, MIN_PRIOR = 0.01, 1.0
+#: A word scores only if it is this many standard deviations from being as
+#: frequent in clean text.
 MIN_Z = 4.0
 #: Score of every other word.
 STEP = -0.1
@@ -65,21 +67,31 @@ def word_log_odds(texts: DataFrame) -> DataFrame:
     """``word, toxic, clean, odds, z`` from rows of ``text, toxic``.
 
     Words count once per document, so that one text's pet word weighs little.
+    ``z`` is the signed root of the likelihood ratio against equal rates.  It
+    holds for words that one side lacks, where standard errors have no limit.
     """
     word = F.explode(F.array_distinct(_words(F.col("text"))))
     toxic, clean = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1)
     counts = texts.select("toxic", word.alias("word")).groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean"))
     counts = counts.checkpoint()
     n_toxic, n_clean = (float(x or 0) for x in counts.agg(F.sum("toxic"), F.sum("clean")).first())
-    prior = PRIOR_SHARE * (F.col("toxic") + F.col("clean"))
-    total = PRIOR_SHARE * (n_toxic + n_clean)
+    n = F.col("toxic") + F.col("clean")
+    prior = F.greatest(PRIOR_SHARE * n, F.lit(MIN_PRIOR))
 
-    def log_rate(n, size):
-        return F.log(n + prior) - F.log(F.lit(size + total) - n - prior)
+    def share(size):
+        return size / max(n_toxic + n_clean, 1.0)
+
+    def log_rate(count, size):
+        """The prior alone gives both sides the same rate."""
+        return F.log(count + prior * share(size)) - F.log(F.lit(max(size, 1.0)))
+
+    def surprise(count, size):
+        return F.when(count > 0, count * F.log(count / (n * share(size)))).otherwise(0.0)
 
-    error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior))
     odds = log_rate(F.col("toxic"), n_toxic) - log_rate(F.col("clean"), n_clean)
-    return counts.withColumn("odds", odds).withColumn("z", F.col("odds") / error)
+    ratio = surprise(F.col("toxic"), n_toxic) + surprise(F.col("clean"), n_clean)
+    z = F.signum("odds") * F.sqrt(2 * F.greatest(ratio, F.lit(0.0)))
+    return counts.withColumn("odds", odds).withColumn("z", z)
 
 
 def _decay(rates: np.ndarray, scores: np.ndarray) -> float:

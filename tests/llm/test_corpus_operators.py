@@ -138,6 +138,22 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert all(r.found.lang == r.lang for r in named)
 
 
+def test_toxicity_learns_from_few_toxic_rows(spark):
+    """Thirty toxic texts with six rare words that no clean text holds."""
+    rng = random.Random(14)
+    rows = []
+    for i in range(360):
+        toxic, words = int(i % 9 == 0), [*prose(rng, 60).split(), "".join(rng.choices(SYLLABLES["aa"], k=9))]
+        for _ in range(2 * toxic):
+            words.insert(rng.randrange(60), rng.choice("vile foul grim crude nasty rotten".split()))
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    train, test = docs.where("doc_id < 270"), docs.where("doc_id >= 270")
+    model = toxicity.train_toxicity(train, train)
+    assert set(model.scores) == set("vile foul grim crude nasty rotten".split())
+    assert all((r.found.score >= 0.7) == bool(r.toxic) for r in toxicity.score_toxicity(test, model).collect())
+
+
 def test_quality_model_is_a_distribution_and_rejects_noise(spark):
     rng = random.Random(8)
     docs = [(i, prose(rng, 80), "aa") for i in range(150)] + [(200, "#%7&" * 100, "aa"), (201, prose(rng, 80), "aa")]
