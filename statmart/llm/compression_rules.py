@@ -66,7 +66,9 @@ def measure_text(text: str | None, compress) -> tuple:
     blanks = len(raw) - sum(map(len, words))
     lines = [line for line in raw.split(b"\n") if line.strip()]
     whole = len(compress(raw)) / len(raw) if raw else 1.0
-    starts = range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    starts = [*range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and len(raw) % CHUNK_BYTES:  # the last chunk reaches back, to be as long as the others
+        starts.append(len(raw) - CHUNK_BYTES)
     chunks = [len(compress(raw[s : s + CHUNK_BYTES])) / CHUNK_BYTES for s in starts]
     bad = sum(not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in chunks) / max(len(chunks), 1)
     low, high = _band(len(raw))

@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 
 from statmart.llm import (
@@ -26,6 +27,11 @@ def prose(rng: random.Random, n: int, lang: str = "aa") -> str:
     return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(n))
 
 
+def letters(rng: random.Random, n: int) -> str:
+    """Text that compresses like prose."""
+    return " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 9))) for _ in range(n))[:n]
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     """NULLs, empty and long texts, a repeated row and columns that clash."""
@@ -75,6 +81,13 @@ def test_compression_rules_reject_repetition_and_noise(spark):
     assert [r.kept for r in compression_rules.judge_documents(docs).orderBy("doc_id").collect()] == [True, False, False]
 
 
+def test_compression_rules_read_texts_to_their_end():
+    compress = zstandard.ZstdCompressor(level=3).compress
+    regular, repeated = letters(random.Random(15), 8192), ("the same line again \n" * 300)[:4090]
+    for text, in_band in ((regular + repeated, False), (repeated + regular, False), (regular + regular[:50], True)):
+        assert compression_rules.measure_text(text, compress)[-1] == in_band
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(4)
     texts = []
