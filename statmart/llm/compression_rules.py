@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 #: level 3; shorter text has no limits, since the frame outweighs it.
 WHOLE_BANDS = ((300, 0.35, 0.90), (1_000, 0.30, 0.80), (4_000, 0.25, 0.75), (16_000, 0.20, 0.75))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.20, 0.80)
+#: Prose has up to 0.63 (Chinese; 0.56 in other languages), base64 0.76.
+CHUNK_BAND = (0.20, 0.70)
 #: A document goes when more than this share of its chunks is out of their band.
 BAD_CHUNK_SHARE = 0.25
 MIN_WORDS = 50

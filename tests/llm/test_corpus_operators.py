@@ -5,6 +5,7 @@ All texts, scores and labels here are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -88,6 +89,14 @@ def test_compression_rules_read_texts_to_their_end():
         assert compression_rules.measure_text(text, compress)[-1] == in_band
 
 
+def test_compression_rules_find_encoded_parts():
+    """Random bytes in base64 after made-up prose."""
+    rng = random.Random(16)
+    text = letters(rng, 12_288) + base64.b64encode(rng.randbytes(21_504)).decode()
+    measured = compression_rules.measure_text(text, zstandard.ZstdCompressor(level=3).compress)
+    assert measured[-2] > compression_rules.BAD_CHUNK_SHARE and not measured[-1]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(4)
     texts = []
