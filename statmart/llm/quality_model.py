@@ -5,7 +5,8 @@ character classes.  Spark counts the n-grams of all trusted text and joins
 the counts with the totals of their contexts, both spread by n-gram.  There
 are at most 64^4 n-grams, so the finished table has a fixed size (32 MiB) and
 goes to every task.  A document is kept if its perplexity is not above a high
-quantile of what trusted documents of its language have.
+quantile of what trusted documents of its language have, or, where there are
+few of those, not far above the median of its language.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ CLASSES = 64
 QUANTILE = 0.99
 #: Perplexity may exceed that quantile by this factor.
 SLACK = 1.15
-#: Languages with fewer trusted documents use the quantile of all of them.
+#: Languages with fewer trusted documents are judged around their own median.
 MIN_TRUSTED = 100
 #: Characters of average text added to each document, so that a short one is
 #: not judged by a few rare words.
@@ -140,16 +141,25 @@ def perplexity_column(spark: SparkSession, model: np.ndarray):
 
 
 def language_limits(scores: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """``lang, limit`` from the perplexity of trusted documents.
+    """``lang, limit`` of every language in ``scores`` (``doc_id, lang, perplexity``).
 
-    ``scores`` has ``doc_id, lang, perplexity``.  One more row, with
-    ``overall`` true, holds the limit of all trusted documents together.
+    A language that the model has hardly seen has a higher perplexity in all
+    its text.  Its limit lies as far above the median of its own documents as
+    trusted documents of any language go above the median of theirs.
     """
-    trusted = scores.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi")
-    limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK).alias("limit")
-    by_lang = trusted.groupBy("lang").agg(limit, F.count(F.lit(1)).alias("n"))
-    return by_lang.where(F.col("n") >= MIN_TRUSTED).select("lang", "limit", F.lit(False).alias("overall")).unionByName(
-        trusted.agg(limit).select(F.lit(None).cast("string").alias("lang"), "limit", F.lit(True).alias("overall")))
+    median = F.percentile_approx("perplexity", 0.5, 10_000)
+    medians = small_side(scores.groupBy(F.col("lang").alias("_lang")).agg(median.alias("median")))
+    same = F.col("lang").eqNullSafe(F.col("_lang"))
+    trusted = scores.join(trusted_ids.select("doc_id").distinct(), "doc_id", "left_semi").join(medians, same)
+
+    def high(value):
+        return F.percentile_approx(value, QUANTILE, 10_000) * SLACK
+
+    by_lang = trusted.groupBy("lang").agg(high(F.col("perplexity")).alias("own"), F.count(F.lit(1)).alias("n"))
+    spread = trusted.agg(high(F.col("perplexity") / F.col("median")).alias("spread"))
+    own = by_lang.where(F.col("n") >= MIN_TRUSTED).select("lang", "own")
+    return medians.join(own, same, "left").join(F.broadcast(spread), F.lit(True), "left").select(
+        F.col("_lang").alias("lang"), F.coalesce("own", F.col("median") * F.col("spread")).alias("limit"))
 
 
 def judge(scores: DataFrame, limits: DataFrame) -> DataFrame:
@@ -158,12 +168,10 @@ def judge(scores: DataFrame, limits: DataFrame) -> DataFrame:
     A NULL language is a language like any other.  Documents without text are
     not kept; without trusted documents all others are.
     """
-    own = small_side(limits.where(~F.col("overall")).select(F.col("lang").alias("_lang"), F.col("limit").alias("_own")))
-    every = limits.where("overall").select(F.col("limit").alias("_all"))
-    joined = scores.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(F.broadcast(every), F.lit(True), "left")
-    limit = F.coalesce("_own", "_all")
-    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= limit, F.lit(True))
-    return joined.select(*scores.columns, limit.alias("limit"), kept.alias("kept"))
+    own = small_side(limits.select(F.col("lang").alias("_lang"), F.col("limit").alias("_limit")))
+    joined = scores.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("_limit"), F.lit(True))
+    return joined.select(*scores.columns, F.col("_limit").alias("limit"), kept.alias("kept"))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

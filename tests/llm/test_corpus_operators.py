@@ -187,6 +187,15 @@ def test_quality_model_is_a_distribution_and_rejects_noise(spark):
     assert not kept[200] and kept[201]
 
 
+def test_quality_model_keeps_languages_without_trusted_text(spark):
+    rng = random.Random(17)
+    docs = [(i, prose(rng, 80), "aa") for i in range(150)] + [(i, prose(rng, 80, "bb"), "bb") for i in range(200, 230)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i, 1) for i in range(150)], "doc_id long, quality int")
+    judged = quality_model.judge_documents(frame, trusted).where("lang = 'bb'").collect()
+    assert len(judged) == 30 and all(r.kept for r in judged)
+
+
 def test_source_mix_reaches_targets(spark):
     rng = random.Random(9)
     rows = [(i, rng.choice(["a", "b", "b", "b", "b", "b", "b", None]), rng.randint(1, 50)) for i in range(4000)]
