@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.llm.near_duplicates import find_components
+
 #: Reviewed documents that the model learns from at most, chosen by hash.
 MAX_TRAINING = 200_000
 #: Weight of the prior as a share of a word's own count, and at least: without
@@ -55,12 +57,12 @@ def _words(text):
 def one_of_each_copy(reviewed: DataFrame) -> DataFrame:
     """``doc_id, toxic`` without near copies, whose words would count often.
 
-    Texts with the same longest word are taken for copies.  Unrelated texts
-    share it only if they are short, and others like them remain.
+    Of each group of near copies one toxic and one clean text stay, as what
+    they differ in tells most.
     """
-    longest = F.array_max(F.transform(_words(F.col("text")), lambda w: F.struct(F.length(w), w)))
-    found = reviewed.select("doc_id", "toxic", longest.alias("longest")).where(F.col("longest").isNotNull())
-    return found.groupBy("longest").agg(F.min(F.struct("doc_id", "toxic")).alias("first")).select("first.*")
+    groups = find_components(reviewed).select("doc_id", "component_id").distinct()
+    found = reviewed.select("doc_id", "toxic").join(groups, "doc_id")
+    return found.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
 
 
 def word_log_odds(texts: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     bounded too.  Without toxic or without clean documents no word scores.
     """
     reviewed = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = reviewed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING)
+    chosen = reviewed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING).checkpoint()
     texts = docs.select("doc_id", "text")
     single = one_of_each_copy(texts.join(F.broadcast(chosen), "doc_id")).checkpoint()
     words = word_log_odds(texts.join(F.broadcast(single), "doc_id"))

@@ -176,6 +176,15 @@ def test_toxicity_learns_from_few_toxic_rows(spark):
     assert all((r.found.score >= 0.7) == bool(r.toxic) for r in toxicity.score_toxicity(test, model).collect())
 
 
+def test_toxicity_learns_from_unlike_texts_with_a_common_word(spark):
+    rng = random.Random(18)
+    base = prose(rng, 60)
+    texts = [prose(rng, 60) + " uncharacteristically" for _ in range(20)] + [base, base + " ka", base + " vile"]
+    rows = [(i, text, int("vile" in text)) for i, text in enumerate(texts)]
+    found = toxicity.one_of_each_copy(spark.createDataFrame(rows, "doc_id long, text string, toxic int")).collect()
+    assert sorted(map(tuple, found)) == [*((i, 0) for i in range(21)), (22, 1)]
+
+
 def test_quality_model_is_a_distribution_and_rejects_noise(spark):
     rng = random.Random(8)
     docs = [(i, prose(rng, 80), "aa") for i in range(150)] + [(200, "#%7&" * 100, "aa"), (201, prose(rng, 80), "aa")]
