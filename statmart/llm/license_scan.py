@@ -118,7 +118,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     hits = found.select("row", F.inline("hits")).withColumnsRenamed({"at": "place"})
     start = F.col("place") - F.col("at")
     key_from = start + F.col("key_at") - F.col("from")
-    verified = F.when((start >= 0) & (key_from >= 0), F.slice("around", key_from + 1, F.size("key")) == F.col("key"))
+    verified = F.when(key_from >= 0, F.slice("around", key_from + 1, F.size("key")) == F.col("key"))
     matches = hits.join(F.broadcast(index), "word").groupBy("row", "template", start.alias("start")).agg(
         F.first("label").alias("label"), F.first("base").alias("base"),
         (F.count_distinct("at") / F.first("indexed")).alias("share"), F.max(F.coalesce(verified, F.lit(False))).alias("verified"))

@@ -237,6 +237,13 @@ def test_licenses_match_a_plain_search(spark):
     assert [r.labels for r in found] == ["mit", "gpl,gpl-3.0", "", "", "cc-by-nc", "apache", ""]
 
 
+def test_licenses_at_the_start_of_a_text(spark):
+    texts = ["Apache License, Version 2.0", "See the Apache License, Version 2.0"]
+    texts += ["licensed under the same terms"] * 5
+    found = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] [:2] == ["apache,apache-2.0"] * 2
+
+
 @pytest.mark.parametrize("alike", [False, True])
 def test_top_products_match_all_products(spark, monkeypatch, alike):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 40)
