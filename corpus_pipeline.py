@@ -28,9 +28,19 @@ def keep_usual_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those that nearly repeat another one."""
-    repeats = near_duplicates.find_components(docs).where(~F.col("kept"))
-    return match_documents(docs, repeats, "left_anti")
+    """Documents without those that repeat or nearly repeat another one.
+
+    Rows that share a ``doc_id`` or have none are told apart by their text, and
+    one row of each text stays.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1").checkpoint()
+    document = F.struct(*docs.columns).alias("document")
+    single = match_documents(docs.where(F.col("doc_id").isNotNull()), shared, "left_anti")
+    others = match_documents(docs, shared).unionByName(docs.where(F.col("doc_id").isNull())).dropDuplicates(["doc_id", "text"])
+    keyed = single.select(document, "doc_id", "text").unionByName(
+        others.select(document, F.xxhash64("doc_id", "text").alias("doc_id"), "text"))
+    repeats = near_duplicates.find_components(keyed).where(~F.col("kept"))
+    return match_documents(keyed, repeats, "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import sentencepiece
 import zstandard
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from statmart.llm import (
     compression_rules, language_id, license_scan, near_duplicates, quality_model, source_mix, token_files, toxicity,
     unigram_pieces, vector_search,
@@ -124,6 +125,16 @@ def test_large_groups_meet_part_by_part(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_corpus_keeps_one_row_of_repeated_documents(spark):
+    rng = random.Random(19)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    rows = [(1, a, "s"), (1, a, "s"), (2, b, "s"), (2, c, "s"), (3, b, "s"), (None, d, "s"), (None, d, "s"), (4, prose(rng, 60), "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted({text for _, text, _ in rows})
+
+
 def test_maximal_segments_match_definition():
     rng = random.Random(6)
     for _ in range(200):
