@@ -140,7 +140,8 @@ def _tasks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     dealt = weighed.join(groups, "pivot").select("pivot", "node", "bits", "parts", part.alias("part"), other.alias("other"))
     task = F.least("part", "other") * F.col("parts") + F.greatest("part", "other")
-    return dealt.select("pivot", task.alias("task"), "node", "bits")
+    # Dealt out anew, as all tasks of a group would otherwise stay where its members met.
+    return dealt.select("pivot", task.alias("task"), "node", "bits").repartition("pivot", "task")
 
 
 def find_components(docs: DataFrame) -> DataFrame:

@@ -124,7 +124,6 @@ def perplexity_column(spark: SparkSession, model: np.ndarray):
     shared = spark.sparkContext.broadcast(model)
     usual = float(np.log(CLASSES) / 2)
 
-    @F.arrow_udf("double")
     def perplexity(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = shared.value
 
@@ -137,7 +136,8 @@ def perplexity_column(spark: SparkSession, model: np.ndarray):
         for batch in texts:
             yield pa.array((of(t.as_py()) for t in batch), pa.float64())
 
-    return perplexity
+    # Otherwise filters on the result would be pushed down and score each text again.
+    return F.arrow_udf(perplexity, "double").asNondeterministic()
 
 
 def language_limits(scores: DataFrame, trusted_ids: DataFrame) -> DataFrame:

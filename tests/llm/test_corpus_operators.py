@@ -315,3 +315,23 @@ def test_token_files_stitch_documents_across_blocks(spark, tmp_path, monkeypatch
         expected += [(name, i, n, True) for i, n in enumerate(lengths)] + ([(name, 30, 3, False)] if tail else [])
     found = token_files.document_lengths(token_files.list_token_files(spark, str(tmp_path)), 9).collect()
     assert sorted((os.path.basename(r.path), r.document, r.n_tokens, r.complete) for r in found) == expected
+
+
+def python_steps(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
+def test_each_text_is_scored_once(spark, labels):
+    docs = spark.createDataFrame([(i, "kato mire suno " * i, "aa", "s") for i in range(1, 9)], "doc_id long, text string, lang string, source string")
+    assert python_steps(quality_model.keep_usual(docs, labels)) == 1
+
+
+def test_parts_of_a_group_go_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_SETS", 4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    members = spark.range(60).selectExpr("1L AS pivot", "id AS node")
+    sizes = spark.range(60).selectExpr("id AS node", "5L AS n_shingles", "binary('') AS bits")
+    tasks = near_duplicates._tasks(members, sizes)
+    used = tasks.groupBy(F.spark_partition_id()).count().count()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert used > 4
