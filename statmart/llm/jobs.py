@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statmart.context import checkpoint_root
 from statmart.llm import (
-    compression_rules, language_id, license_scan, near_duplicates, quality_model, source_mix, toxicity, unigram_pieces,
+    compression_rules, document_shards, language_id, license_scan, near_duplicates, quality_model, source_mix, toxicity, unigram_pieces,
     vector_search,
 )
 
@@ -90,3 +90,14 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     encoded = unigram_pieces.encode_documents(docs, unigram_pieces.load_model(piece_file()))
     return encoded.select("doc_id", F.size("encoded.ids").alias("n_pieces"), "encoded.ids", "encoded.same")
+
+
+#: Shards that the documents are dealt into.
+SHARDS = 24
+
+
+def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard of every document and its place there; shards are of equal size."""
+    found = document_shards.assign_shards(_table(spark, source_dir, "documents"), SHARDS)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
