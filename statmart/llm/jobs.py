@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from statmart.context import checkpoint_root
 from statmart.llm import (
-    compression_rules, document_shards, language_id, license_scan, near_duplicates, quality_model, source_mix, toxicity, unigram_pieces,
-    vector_search,
+    compression_rules, document_shards, language_id, license_scan, near_duplicates, quality_model, source_mix, token_alignment, toxicity,
+    unigram_pieces, vector_search,
 )
 
 
@@ -101,3 +101,13 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     found = document_shards.assign_shards(_table(spark, source_dir, "documents"), SHARDS)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def linked_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    found, _ = token_alignment.align_tokens(_table(spark, source_dir, "documents"), *files)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
