@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import json
 from collections.abc import Callable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -35,24 +37,31 @@ RUN_LINKS, RUN_DOCS, ENCODED_CHARS, BLOCK_PAIRS = 2_000_000, 50_000, 1 << 20, 1
 #: Runs that a task merges or reads.
 FAN_IN = 32
 
+#: Where byte-level BPE divides a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: A tokenizer: tokens of texts, and the bytes of each token by number.
 Tokenizer = tuple[Callable[[list[str]], list[list[int]]], list[bytes]]
 
 
 def byte_level_tokenizer(file: bytes) -> Tokenizer:
-    """A byte-level BPE from its JSON file; texts get a leading space."""
-    import tokenizers
+    """A byte-level BPE from its JSON file; texts get a leading space.
+
+    The file must number tokens in the order of its merges, as is usual.
+    """
+    import tiktoken
 
-    tokenizer = tokenizers.Tokenizer.from_str(file.decode())
-    tokenizer.encode_special_tokens = True
+    model = json.loads(file)["model"]
     # Bytes that print stand for themselves, the others for characters from 256 on.
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    table = [b""] * tokenizer.get_vocab_size()
-    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
-        table[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-    return lambda texts: [t.ids for t in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], table
+    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    if [model["vocab"][m] for m in merged] != list(range(256, 256 + len(merged))):
+        raise ValueError("tokens are not numbered in the order of merges")
+    ranks = {bytes(byte_of[c] for c in token): number for token, number in model["vocab"].items() if number < 256 + len(merged)}
+    encoding = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], sorted(ranks, key=ranks.get)
 
 
 def piece_tokenizer(file: bytes) -> Tokenizer:
@@ -109,7 +118,7 @@ class _Aligner:
             whole = b" " + text.encode()
             if text and all(b"".join(map(table.__getitem__, side[i])) == whole for (_, table), side in zip(self.sides, tokens)):
                 counts[:, i] = [len(side[i]) for side in tokens]
-        a, b = (np.fromiter((t for i in np.flatnonzero(counts[0]) for t in side[i]), np.int64) for side in tokens)
+        a, b = (np.fromiter(chain.from_iterable(compress(side, counts[0])), np.int64, n) for side, n in zip(tokens, counts.sum(axis=1)))
         ends_a, ends_b = (length[t].cumsum() for length, t in zip(self.lengths, (a, b)))
         size = int(ends_a[-1]) + 1 if len(a) else 1
         at_a, at_b = np.zeros(size, bool), np.zeros(size, bool)

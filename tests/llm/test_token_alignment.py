@@ -65,6 +65,15 @@ def test_alignment_matches_plain_search(spark, files, monkeypatch, small):
     assert {(r.a, r.b): r.links for r in T.token_pairs(pairs).collect()} == counts
 
 
+def test_tokens_are_those_of_the_file(files):
+    import tokenizers
+
+    texts = ["It's 12 o'clock<|endoftext|>  \n\n now", "Größe 漢字 🙂", " " * 3000 + "x" * 3000]
+    whole = tokenizers.Tokenizer.from_str(files[0].decode())
+    whole.encode_special_tokens = True
+    assert T.byte_level_tokenizer(files[0])[0](texts) == [whole.encode(" " + t, add_special_tokens=False).ids for t in texts]
+
+
 def test_no_documents(spark, files):
     found, pairs = T.align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files)
     assert found.count() == 0 and T.token_pairs(pairs).count() == 0
