@@ -25,6 +25,7 @@ from statmart.operators import sales as SA
 from statmart.operators import series as SE
 from statmart.operators import sketches as SK
 from statmart.operators import stages as S
+from statmart.operators import survey_grids as SG
 from statmart.operators import totals as T
 from statmart.plans import incremental as IR
 from statmart.plans import refresh as RF
@@ -611,3 +612,20 @@ def growth_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
 def period_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Published quarterly and yearly sales against the sum of their months."""
     return SA.period_total_check(_records(spark, source_dir))
+
+
+# -- surveys -----------------------------------------------------------------------
+
+
+def _figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "survey_figures")
+
+
+def impute_suppressed_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimates of the figures that surveys blanked."""
+    return SG.impute_suppressed_cells(_figures(spark, source_dir))
+
+
+def locate_wrong_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which figures explain the failed checks of each survey month."""
+    return SG.locate_wrong_figures(_figures(spark, source_dir))
