@@ -411,7 +411,7 @@ def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     due = IR.due_requests(_requests(spark, source_dir), read_source(spark, source_dir, "stats_tables"), records)
     answers = IR.fetch_and_validate(due, api, f"{work}/landing", work)
     IR.merge_records(records, f"{work}/mart")
-    return IR.merge_answers(due, answers, f"{work}/mart", "fetched")
+    return IR.merge_answers(due, answers, f"{work}/mart")
 
 
 def retry_failed_requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -532,6 +532,17 @@ def mart_upsert_by_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return RF.mart_upsert_by_landing(_records(spark, source_dir), path)
 
 
+def compact_mart_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the records of each landing year in turn, compact the store and
+    list its superseded files in a table beside it; returns the store's rows."""
+    work = CX.new_work_dir(spark, "mart_compact")
+    batches = RF.landing_batches(_records(spark, source_dir))
+    for row in batches.select(F.year("landed_at").alias("year")).distinct().orderBy("year").collect():
+        RF.merge_landing_batch(batches.where(F.year("landed_at") == row.year), f"{work}/store")
+    RF.compact_mart_store(_records(spark, source_dir), f"{work}/store").write.parquet(f"{work}/superseded")
+    return RF.read_mart_store(batches, f"{work}/store")
+
+
 # -- streams -----------------------------------------------------------------------
 
 def stream_responses_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -549,7 +560,7 @@ def stream_latest_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_section_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     work = CX.new_work_dir(spark, "stream_totals")
     stream = file_stream(spark, f"{source_dir.rstrip('/')}/stat_records.parquet", FILES_PER_BATCH)
-    return SL.stream_section_totals(stream, f"{work}/store", f"{work}/totals", f"{work}/checkpoint")
+    return SL.stream_section_totals(stream, f"{work}/totals", f"{work}/checkpoint")
 
 
 # -- further analyses of revisions and divisions ------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.operators import stages as S
-from statmart.sources import latest_store
+from statmart.sources import revision_store
 from statmart.sources.responses import land_bodies, parse_landed, validate_answers, with_checks, write_quarantine
 from statmart.sources.stats_api import Transport, fetch_answers, requests_from_extract
 
@@ -58,21 +58,21 @@ def due_requests(requests: DataFrame, tables: DataFrame, records: DataFrame) ->
     return joined.where(landed.isNull() | (F.col("updated_at") > landed)).select(requests.columns)
 
 
-def _mart_rows(raw: DataFrame, batch: str, fetched: bool, *order: Column) -> DataFrame:
+def _mart_rows(raw: DataFrame, fetched: bool, *order: Column) -> DataFrame:
     """Classified monthly rows with their place among revisions of a month."""
     revision = F.struct(F.lit(fetched).alias("fetched"), *[c.alias(f"order_{i}") for i, c in enumerate(order)])
     monthly = S.build_monthly(raw.withColumn("revision", revision), carry=("stats_id", "revision"))
     rows = S.build_classified(monthly, carry=("stats_id", "revision", "industry"))
-    return rows.select(*MART_KEY, *MART_VALUES, "revision", F.lit(batch).alias(latest_store.BATCH))
+    return rows.select(*MART_KEY, *MART_VALUES, "revision")
 
 
 def merge_records(records: DataFrame, store: str) -> None:
-    """Put records loaded earlier into the mart store, as its first batch."""
+    """Put records loaded earlier into the mart store."""
     order = F.col("landed_at"), F.col("line_no").cast("long"), F.col("request_id")
-    latest_store.merge_batches(_mart_rows(records, "records", False, *order), store, MART_KEY, ["revision"])
+    revision_store.merge(_mart_rows(records, False, *order), store, MART_KEY, ["revision"])
 
 
-def merge_answers(requests: DataFrame, answers: DataFrame, store: str, batch: str) -> DataFrame:
+def merge_answers(requests: DataFrame, answers: DataFrame, store: str) -> DataFrame:
     """Merge good answers into the mart store and return the whole mart.
 
     ``answers`` are rows of :func:`fetch_and_validate`.  Fetched rows replace
@@ -82,7 +82,7 @@ def merge_answers(requests: DataFrame, answers: DataFrame, store: str, batch: st
     good = with_checks(answers.where("ok")).join(requests.select("request_id", "stats_id", "requested_at"), "request_id")
     lines = parse_landed(good, carry=("stats_id", "requested_at"))
     order = F.col("requested_at"), F.col("request_id"), F.col("line_no").cast("long")
-    rows = _mart_rows(lines, batch, True, *order)
-    latest_store.merge_batches(rows, store, MART_KEY, ["revision"])
-    mart = latest_store.read_latest(requests.sparkSession, store, MART_KEY, rows.schema, ["revision"])
+    rows = _mart_rows(lines, True, *order)
+    revision_store.merge(rows, store, MART_KEY, ["revision"])
+    mart = revision_store.read_latest(requests.sparkSession, store, MART_KEY, rows.schema, ["revision"])
     return mart.select(*MART_KEY, *MART_VALUES, F.col("revision.fetched").alias("fetched"))

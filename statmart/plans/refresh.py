@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from statmart.functions import labels as L
 from statmart.functions.taxonomy import OTHER
-from statmart.functions.timeparts import utc_date
 from statmart.operators import stages as S
 from statmart.operators.revisions import LATEST_KEY, monthly_records
-from statmart.sources import latest_store
+from statmart.sources import revision_store
 from statmart.sources import tables as TB
 from statmart.sources.responses import land_bodies, landed_answers, parse_landed, quarantine_lines, validate_answers
 
@@ -123,30 +122,40 @@ MART_UPSERT_COLUMNS = (
 
 
 def landing_batches(records: DataFrame) -> DataFrame:
-    """Mart rows of raw records, tagged with their landing batch (UTC day),
-    keeping what the monthly and classification stages keep."""
+    """Mart rows of raw records with their place among revisions, keeping what
+    the monthly and classification stages keep."""
     m = monthly_records(records)
     m = m.where(L.kept_after_subitems("industry"))
     m = S.with_classification(m)
     m = m.where(F.col("middle_category").isNotNull() | (F.col("middle_category_name") == OTHER))
     cols = [c for c in MART_UPSERT_COLUMNS] + ["line_no", "request_id"]
-    return m.select(*cols, utc_date("landed_at").cast("string").alias("batch"))
+    return m.select(*cols)
 
 
 def merge_landing_batch(batch: DataFrame, store_path: str) -> None:
-    """Merge whole landing days (rows of :func:`landing_batches`) into the keyed
-    mart store; merging a day again changes nothing."""
-    latest_store.merge_batches(batch, store_path, LATEST_KEY)
+    """Merge landed rows (of :func:`landing_batches`) into the keyed mart store.
+
+    A landing day may arrive in portions; merging rows again changes nothing."""
+    revision_store.merge(batch, store_path, LATEST_KEY)
+
+
+def read_mart_store(batches: DataFrame, store_path: str) -> DataFrame:
+    """Rows of the mart store, one per series month; ``batches`` gives the schema."""
+    latest = revision_store.read_latest(batches.sparkSession, store_path, LATEST_KEY, batches.schema)
+    return latest.select(*MART_UPSERT_COLUMNS)
 
 
 def mart_upsert_by_landing(records: DataFrame, store_path: str) -> DataFrame:
     """Merge the landing days of ``records`` into the keyed mart store at
-    ``store_path`` and return its rows, one per series month.
-
-    One job writes all days, each as its own batch of the store; a later run
-    with further days leaves the files of these untouched.
-    """
+    ``store_path`` and return its rows, one per series month."""
     batches = landing_batches(records)
     merge_landing_batch(batches, store_path)
-    latest = latest_store.read_latest(records.sparkSession, store_path, LATEST_KEY, batches.schema)
-    return latest.select(*MART_UPSERT_COLUMNS)
+    return read_mart_store(batches, store_path)
+
+
+def compact_mart_store(records: DataFrame, store_path: str) -> DataFrame:
+    """Rewrite the mart store with current rows alone.
+
+    Returns the files that were superseded, for an operator to remove;
+    ``records`` gives the schema."""
+    return revision_store.compact(records.sparkSession, store_path, LATEST_KEY, landing_batches(records).schema)

@@ -1,26 +1,14 @@
-"""A stored table that keeps the latest revision of every key.
+"""A stored table of batches, each in its own partition.
 
-Every batch is its own partition.  Writing a batch again replaces that
-partition alone, so a stop in the middle of a write can lose nothing that
-another batch stored, and repeating the batch restores its own rows.  Which
-revision counts is settled on reading, as the greatest row by the columns of
-``revision``, (landed_at, line_no, request_id) by default: batches may come in any order, and an older one never
-hides a newer value.
-
-Reading costs one aggregation over all revisions kept.  ``compact`` writes the
-current rows as a new store when superseded ones have piled up.
+Writing a batch again replaces that partition alone, so a batch that a stream
+replays after a restart adds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statmart.operators.revisions import REVISION_ORDER, latest_per_key
-
 BATCH = "batch"
 
 
@@ -36,28 +24,3 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return spark.read.schema(schema).parquet(path)
-
-
-def merge_batches(rows: DataFrame, path: str, key: Sequence[str], revision: Sequence[str] = REVISION_ORDER) -> None:
-    """Fold ``rows`` into the store at ``path``, one partition for each ``batch``.
-
-    A batch must hold all of its rows: merging it again replaces it.
-    """
-    carry = [c for c in rows.columns if c not in key and c != BATCH]
-    write_batches(latest_per_key(rows, [BATCH, *key], carry, revision), path)
-
-
-def read_latest(
-    spark: SparkSession, path: str, key: Sequence[str], schema: StructType, revision: Sequence[str] = REVISION_ORDER
-) -> DataFrame:
-    """The latest revision of every key in the store."""
-    carry = [f.name for f in schema if f.name not in key and f.name != BATCH]
-    return latest_per_key(read_batches(spark, path, schema), key, carry, revision)
-
-
-def compact(spark: SparkSession, path: str, new_path: str, key: Sequence[str], schema: StructType) -> None:
-    """Write the current rows of the store at ``path`` as a new store.
-
-    Later batches go to ``new_path``; the old store stays for running readers.
-    """
-    write_batches(read_latest(spark, path, key, schema).withColumn(BATCH, F.lit("compacted")), new_path)

@@ -1,7 +1,6 @@
 """Structured Streaming versions of the incremental jobs.
 
 Each job reads its source as a file stream, keeps progress in a checkpoint
-folder and writes every micro-batch as its own partition of a stored table
-(``statmart.sources.latest_store``), so a batch replayed after a restart
-replaces what it wrote before instead of adding to it.
+folder and merges every micro-batch into a stored table, in which a batch that
+is replayed after a restart adds nothing.
 """

@@ -159,45 +159,35 @@ def test_upsert_keeps_latest_and_remerge_is_harmless(spark, scratch):
     assert got == [("37通信業", 11, 37), ("38放送業", 7, 38)]
 
 
-def test_batches_merged_one_by_one_in_any_order_equal_one_merge(spark, sf001, scratch):
+def test_days_merged_in_portions_and_compacted_equal_one_merge(spark, sf001, scratch):
     records = spark.read.parquet(os.path.join(sf001, "stat_records.parquet"))
-    batches = RF.landing_batches(records)
-    days = sorted(r.batch for r in batches.select("batch").distinct().collect())
-    groups = [days[i::3] for i in range(3)]
-    one_by_one = os.path.join(scratch, "one_by_one")
-    for g in (groups[2], groups[0], groups[1], groups[0]):
-        RF.merge_landing_batch(batches.where(F.col("batch").isin(g)), one_by_one)
-    all_at_once = RF.mart_upsert_by_landing(records, os.path.join(scratch, "all_at_once"))
-    from statmart.sources import latest_store
-
-    stored = latest_store.read_latest(spark, one_by_one, RF.LATEST_KEY, batches.schema).select(*RF.MART_UPSERT_COLUMNS)
-    assert _rows(stored) == _rows(all_at_once)
+    batches, store = RF.landing_batches(records), os.path.join(scratch, "store")
+    expected = _rows(RF.mart_upsert_by_landing(records, os.path.join(scratch, "all_at_once")))
+    assert RF.read_mart_store(batches, store).count() == 0
+    # Every landing day is divided among all portions.
+    portions = [batches.where(F.pmod(F.xxhash64("industry", "date"), F.lit(3)) == i) for i in range(3)]
+    for i in (2, 0, 2):
+        RF.merge_landing_batch(portions[i], store)
+    before = _files(store)
+    partly = _rows(RF.read_mart_store(batches, store))
+    superseded = {r.path.removeprefix("file:") for r in RF.compact_mart_store(records, store).collect()}
+    assert _rows(RF.read_mart_store(batches, store)) == partly
+    data = {f for f in before if f.endswith(".parquet")}
+    kept = {f for f in _files(store) if f.endswith(".parquet")} - superseded
+    assert data <= superseded and len(kept) < len(data) and before.items() <= _files(store).items()
+    # A compaction that stopped leaves a folder without its mark; readers and merges pass it by.
+    os.makedirs(os.path.join(store, "generation-000002"))
+    for i in (1, 0):
+        RF.merge_landing_batch(portions[i], store)
+    assert _rows(RF.read_mart_store(batches, store)) == expected
+    RF.compact_mart_store(records, store)
+    assert _rows(RF.read_mart_store(batches, store)) == expected
 
 
 def _files(folder):
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(folder) for f in fs}
 
 
-def test_a_lost_batch_comes_back_when_merged_again(spark, sf001, scratch):
-    from statmart.sources import latest_store
-
-    batches = RF.landing_batches(spark.read.parquet(os.path.join(sf001, "stat_records.parquet")))
-    store, compacted = os.path.join(scratch, "store"), os.path.join(scratch, "compacted")
-    RF.merge_landing_batch(batches, store)
-    read = lambda path: latest_store.read_latest(spark, path, RF.LATEST_KEY, batches.schema).select(*RF.MART_UPSERT_COLUMNS)
-    before = _rows(read(store))
-    day = sorted(d for d in os.listdir(store) if d.startswith("batch="))[0]
-    # What a stop in the middle of replacing this batch leaves behind.
-    os.rename(os.path.join(store, day), os.path.join(scratch, "lost"))
-    others = {f: t for f, t in _files(store).items() if "batch=" in f}
-    RF.merge_landing_batch(batches.where(F.col("batch") == day.removeprefix("batch=")), store)
-    assert _rows(read(store)) == before
-    assert others.items() <= _files(store).items()
-    latest_store.compact(spark, store, compacted, RF.LATEST_KEY, batches.schema)
-    assert _rows(read(compacted)) == before
-    assert spark.read.parquet(compacted).count() == sum(before.values())
-
-
 def test_replaced_tables_keep_two_versions(spark):
     db = CX.new_database(spark, "t_versions")
     for i in range(5):
