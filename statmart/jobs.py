@@ -402,6 +402,18 @@ def fetch_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     return IR.fetch_and_validate(_requests(spark, source_dir), api, f"{work}/landing", work).drop("body")
 
 
+#: Sales in the whole country, as the API codes and names them.
+SALES, WHOLE_COUNTRY = ("001", "売上高"), ("00000", "全国")
+
+
+def stats_api_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """National sales from the API, with recorded answers in its place; only
+    requests that can hold them are sent."""
+    work = CX.new_work_dir(spark, "query_api")
+    api = RC.store_recordings(read_source(spark, source_dir, "recorded_answers"), f"{work}/recordings")
+    return IR.query_api(_requests(spark, source_dir), api, work, SALES, WHOLE_COUNTRY)
+
+
 def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ask only for tables updated since they last landed, and merge the good
     answers into the stored mart."""

@@ -14,19 +14,12 @@ MART_KEY = ("stats_id", "item", "area", "industry", "date")
 MART_VALUES = ("large_category", "middle_category", "middle_category_name", "unit", "value")
 
 
-def fetch_and_validate(
-    requests: DataFrame,
-    transport: Transport | None,
-    landing_dir: str,
-    work_dir: str,
-    credential: tuple[str, str] | None = None,
+def ask_and_check(
+    requests: DataFrame, transport: Transport | None, work_dir: str, credential: tuple[str, str] | None = None
 ) -> DataFrame:
-    """Ask the API for every request, check each answer and land the good ones.
+    """Ask the API for every request and check each answer.
 
-    Good bodies replace ``<request_id>.csv`` in ``landing_dir``; a request
-    without a good answer keeps its earlier file.  Other answers go to
-    ``quarantine`` in ``work_dir`` with their reason.  Returns one row per
-    request with ``status, ok, reason, data_lines, bad_lines, body``.
+    Answers that are not ok go to ``quarantine`` in ``work_dir`` with their reason.
     """
     spark = requests.sparkSession
     # Waiting for answers takes the time, so even few requests go to all cores.
@@ -39,10 +32,49 @@ def fetch_and_validate(
     checked.write.parquet(f"{work_dir}/answers")
     stored = spark.read.parquet(f"{work_dir}/answers")
     write_quarantine(stored, f"{work_dir}/quarantine")
+    return stored
+
+
+def fetch_and_validate(
+    requests: DataFrame,
+    transport: Transport | None,
+    landing_dir: str,
+    work_dir: str,
+    credential: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Ask the API for every request, check each answer and land the good ones.
+
+    Good bodies replace ``<request_id>.csv`` in ``landing_dir``; a request
+    without a good answer keeps its earlier file.  Returns one row per
+    request with ``status, ok, reason, data_lines, bad_lines, body``.
+    """
+    stored = ask_and_check(requests, transport, work_dir, credential)
     land_bodies(stored.where("ok").withColumn("landed", F.lit(True)), landing_dir).write.parquet(f"{work_dir}/landed")
     return stored.select("request_id", "status", "ok", "reason", "data_lines", "bad_lines", "body")
 
 
+def query_api(
+    requests: DataFrame,
+    transport: Transport | None,
+    work_dir: str,
+    item: tuple[str, str],
+    area: tuple[str, str],
+    credential: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Rows of one item and area, as (code, label), from the live API.
+
+    Only requests that can hold such rows are sent: those for the item, and for
+    the area or for all areas.  The codes reach the scan of the requests as
+    filters.  Answers are stored once, so the result may be read repeatedly.
+    """
+    code = F.col("area_code")
+    able = requests.where((F.col("tab_code") == item[0]) & ((code == area[0]) | code.isNull()))
+    good = ask_and_check(able, transport, work_dir, credential).where("ok")
+    lines = parse_landed(with_checks(good).join(able.select("request_id", "stats_id"), "request_id"), carry=("stats_id",))
+    return lines.where((F.col("item") == item[1]) & (F.col("area") == area[1])).select(
+        "request_id", "line_no", "stats_id", "industry", "period", "unit", "value")
+
+
 def due_requests(requests: DataFrame, tables: DataFrame, records: DataFrame) -> DataFrame:
     """Requests whose table was updated after all that landed for them.
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from statmart.sources.masking import key_pattern
+
 ANSWER_SCHEMA = (
     "request_id bigint, attempt int, status int, content_type string, body string, "
     "fetched_at timestamp, error string"
@@ -62,21 +64,19 @@ def fetch_answers(
     """One answer row per request row, fetched inside executor tasks.
 
     ``credential`` is a (parameter name, value) pair added to every request;
-    it is never written to the output and is masked where an answer quotes it.
+    it is never written to the output and is masked where an answer quotes it,
+    in whatever encoding.
     """
     send = transport or http_transport()
     secret = credential
+    quoted = key_pattern(secret[1]) if secret and secret[1] else None
     as_pairs = isinstance(requests.schema["params"].dataType, ArrayType)
 
     def fetch(batches):
         import datetime
-        import html
-        import urllib.parse
 
         import pandas as pd
 
-        key = secret[1] if secret else None
-        forms = {key, urllib.parse.quote(key, safe=""), urllib.parse.quote_plus(key), html.escape(key)} if key else ()
         for pdf in batches:
             out = []
             for rid, url, params in zip(pdf["request_id"], pdf["url"], pdf["params"]):
@@ -91,8 +91,8 @@ def fetch_answers(
                     body = raw.decode("utf-8", errors="replace") if raw is not None else None
                 except Exception as exc:  # the answer is recorded as failed
                     error = type(exc).__name__  # a message may quote the credential
-                for form in forms if body else ():  # error pages may quote the request
-                    body = body.replace(form, "***")
+                if quoted:  # error pages may quote the request
+                    body, ctype = (t and quoted.sub("***", t) for t in (body, ctype))
                 out.append((int(rid), attempt, status, ctype, body,
                             datetime.datetime.now(datetime.timezone.utc), error))
             yield pd.DataFrame(out, columns=["request_id", "attempt", "status", "content_type", "body",
