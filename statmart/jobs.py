@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from statmart import context as CX
 from statmart.functions import labels as L
 from statmart.functions import periods as P
+from statmart.operators import breaks as BR
 from statmart.operators import changes as CH
 from statmart.operators import classify as CL
 from statmart.operators import components as CC
 from statmart.operators import history as HI
+from statmart.operators import names as NM
 from statmart.operators import reports as R
 from statmart.operators import revisions as RV
 from statmart.operators import sales as SA
@@ -652,3 +654,13 @@ def impute_suppressed_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 def locate_wrong_figures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which figures explain the failed checks of each survey month."""
     return SG.locate_wrong_figures(_figures(spark, source_dir))
+
+
+def series_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which survey series change their level or trend for good."""
+    return BR.series_breaks(_figures(spark, source_dir))
+
+
+def match_misspelt_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest official industry name of every name that respondents typed."""
+    return NM.match_misspelt_names(read_source(spark, source_dir, "industry_names"))
