@@ -22,11 +22,13 @@ from statmart.operators import components as CC
 from statmart.operators import history as HI
 from statmart.operators import names as NM
 from statmart.operators import reports as R
+from statmart.operators import republished as RE
 from statmart.operators import revisions as RV
 from statmart.operators import sales as SA
 from statmart.operators import series as SE
 from statmart.operators import sketches as SK
 from statmart.operators import stages as S
+from statmart.operators import survey_forecast as SF
 from statmart.operators import survey_grids as SG
 from statmart.operators import totals as T
 from statmart.plans import incremental as IR
@@ -664,3 +666,21 @@ def series_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_misspelt_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nearest official industry name of every name that respondents typed."""
     return NM.match_misspelt_names(read_source(spark, source_dir, "industry_names"))
+
+
+def reconciled_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's sales by area and industry, adding up to the totals."""
+    return SF.reconciled_forecast(_figures(spark, source_dir))
+
+
+def same_series_across_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Series that were published again in another survey."""
+    return RE.same_series(_figures(spark, source_dir))
+
+
+def sketches_by_landing_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct series and median value for ranges of landing days, from stored
+    daily summaries; summaries of a table's days never change one another."""
+    path = f"{CX.new_work_dir(spark, 'sketches')}/daily"
+    SK.daily_summaries(_records(spark, source_dir)).write.parquet(path)
+    return SK.sketches_of_ranges(spark.read.parquet(path))

@@ -1,6 +1,6 @@
 """Approximate statistics that stay cheap at any scale.
 
-Both use mergeable sketches inside Spark's partial aggregation: each
+All use mergeable sketches inside Spark's partial aggregation: each
 executor builds a small sketch per group and only sketches cross the
 shuffle, so memory per group is fixed however many rows a group holds.
 """
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmart.functions.timeparts import utc_date
+
 
 def _with_null_marker(col: str):
     # NULL becomes "n" and a value v becomes "v" + v, so NULL is a value of
@@ -40,3 +42,36 @@ def approx_value_quantiles(latest: DataFrame, accuracy: int = 10_000) -> DataFra
         "stats_id", "tab_code", "unit", "n",
         F.col("_q")[0].cast("bigint").alias("p50"), F.col("_q")[1].cast("bigint").alias("p90"),
     )
+
+
+#: Days that a range covers, back from its last landing day.
+RANGES = (7, 30, 365)
+#: Buckets (as a power of two) of a distinct-count sketch, and size of a quantile
+#: sketch: errors of about 0.8% of the count and 0.3% of the rank.
+DISTINCT_BITS, QUANTILE_SIZE = 14, 1000
+
+
+def daily_summaries(records: DataFrame) -> DataFrame:
+    """One small summary per table and landing day, to be stored."""
+    series = F.concat_ws("\0", *[_with_null_marker(c) for c in ("tab_code", "area_code", "industry")])
+    return records.groupBy("stats_id", utc_date("landed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("record_rows"), F.count("value").alias("n"),
+        F.hll_sketch_agg(series, DISTINCT_BITS).alias("series"), F.kll_sketch_agg_bigint("value", QUANTILE_SIZE).alias("values"))
+
+
+def sketches_of_ranges(summaries: DataFrame, ranges: tuple[int, ...] = RANGES) -> DataFrame:
+    """Counts, distinct series and median of every range that ends on a landing day.
+
+    Only summaries are read, never records.  A day's summary goes to each range
+    that covers it, so the work depends on days, not on rows.
+    """
+    ends = summaries.select("stats_id", F.col("day").alias("last_day"))
+    age = F.datediff("last_day", "day")
+    days = F.explode(F.filter(F.array(*map(F.lit, ranges)), lambda d: age < d)).alias("days")
+    covered = summaries.join(ends, "stats_id").where((age >= 0) & (age < max(ranges)))
+    merged = covered.select("stats_id", "last_day", days, "record_rows", "n", "series", "values").groupBy("stats_id", "last_day", "days").agg(
+        F.sum("record_rows").alias("record_rows"), F.sum("n").alias("n"), F.hll_union_agg("series").alias("series"),
+        F.kll_merge_agg_bigint("values", QUANTILE_SIZE).alias("values"))
+    median = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_bigint("values", F.lit(0.5)))
+    return merged.select(
+        "stats_id", "last_day", "days", "record_rows", "n", F.hll_sketch_estimate("series").cast("double").alias("series_estimate"), median.alias("median"))
