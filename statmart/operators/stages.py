@@ -69,11 +69,6 @@ def _role_columns(df: DataFrame, mapping: Mapping[str, str] | None) -> list[Colu
     return cols
 
 
-def project_output(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Select a stage's output columns in their fixed order."""
-    return df.select(*columns)
-
-
 # -- filters ---------------------------------------------------------------
 
 def keep_monthly(df: DataFrame, col: str = "period") -> DataFrame:
@@ -86,11 +81,6 @@ def drop_subitems(df: DataFrame, col: str = "industry", labels: Iterable[str] =
     return df.where(L.kept_after_subitems(col, labels))
 
 
-def keep_divisions(df: DataFrame, col: str = "industry", residual: str = OTHER) -> DataFrame:
-    """Keep divisions (a leading code) and the residual category."""
-    return df.where(L.kept_as_division(col, residual))
-
-
 def keep_uncoded(df: DataFrame, col: str = "industry") -> DataFrame:
     """Keep labels that do not start with an ASCII digit (NULL included)."""
     return df.where(L.leading_code(col).isNull())
@@ -141,7 +131,7 @@ def build_classified(monthly: DataFrame, sort: bool = False, carry: Iterable[str
     Drops sub-items, NULL labels, headers and totals; keeps the residual
     その他 with NULL codes and unmapped divisions with a NULL section.
     """
-    df = with_classification(monthly.where(L.kept_after_subitems("industry")))
+    df = with_classification(drop_subitems(monthly))
     df = df.where(F.col("middle_category").isNotNull() | (F.col("middle_category_name") == OTHER))
     out = df.select(*carry, *CLASSIFIED_COLUMNS)
     return sort_by_division(out) if sort else out
@@ -157,7 +147,7 @@ def section_pairs(df: DataFrame, col: str = "industry", carry: Iterable[str] = (
     """
     c = F.col(col)
     return (
-        df.where(L.kept_as_header_candidate(c))
+        drop_totals(keep_uncoded(df, col), col)
         .select(*carry, L.first_character(c).alias("first"), L.section_name(c).alias("large_category_name"))
         .distinct()
     )

@@ -58,14 +58,30 @@ def read_csv(
     return df
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
-
-
 def _name_parts(table: str) -> list[str]:
     return [part.strip("`") for part in table.split(".")]
 
 
+def _successor(table: str) -> str:
+    """The name under which a table with a new schema waits to take its place."""
+    *database, name = _name_parts(table)
+    return ".".join(f"`{part}`" for part in (*database, f"{name}__next"))
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type.rstrip("/")
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether ``table`` exists; ends a replacement that stopped midway."""
+    waiting = _successor(table)
+    if spark.catalog.tableExists(waiting):
+        if not spark.catalog.tableExists(table):
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_location(spark, waiting)}'")
+        spark.sql(f"DROP TABLE {waiting}")
+    return spark.catalog.tableExists(table)
+
+
 def _database_location(spark: SparkSession, table: str) -> str:
     parts = _name_parts(table)
     db = parts[-2] if len(parts) > 1 else spark.catalog.currentDatabase()
@@ -109,7 +125,7 @@ def replace_table(df: DataFrame, table: str) -> None:
     table is created, pointed at the new folder, or (when the schema
     changes) re-created over it.  The old version stays untouched until then.
     Between the two steps of a re-creation the catalog lacks the table; after a
-    stop there, replacing it again restores it.
+    stop there, the next use through this module puts the new one in its place.
     """
     spark = df.sparkSession
     path = _new_version_path(spark, table)
@@ -126,8 +142,9 @@ def replace_table(df: DataFrame, table: str) -> None:
     else:
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is a managed table; replace_table only swaps external tables")
+        spark.sql(f"CREATE TABLE {_successor(table)} USING parquet LOCATION '{path}'")
         spark.sql(f"DROP TABLE {table}")
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+        table_exists(spark, table)
     _remove_superseded(spark, table)
 
 
@@ -153,14 +170,28 @@ def load_append(spark: SparkSession, source: DataFrame | str, table: str) -> Non
 
 def table_row_count(spark: SparkSession, table: str) -> DataFrame:
     """One row: the table's total number of rows (not the rows just added)."""
-    return spark.table(table).agg(F.count(F.lit(1)).alias("num_rows"))
+    return read_table(spark, table).agg(F.count(F.lit(1)).alias("num_rows"))
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Scan a stored table by its qualified name."""
+    table_exists(spark, table)
     return spark.table(table)
 
 
+def superseded_versions(spark: SparkSession, table: str) -> DataFrame:
+    """``path`` of every folder of ``table`` that is not its current version.
+
+    Those of earlier processes stay until an operator removes them, once no
+    reader needs them any more.
+    """
+    current = _location(spark, table)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(current).getParent()
+    listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    paths = [s.getPath().toString() for s in listed if s.getPath().getName() != current.rpartition("/")[2]]
+    return spark.createDataFrame([(p,) for p in sorted(paths)], "path string")
+
+
 def drop_table(spark: SparkSession, table: str, if_exists: bool = False) -> None:
     """Drop ``table``; a missing table is an error unless ``if_exists``.
 

@@ -195,3 +195,33 @@ def test_replaced_tables_keep_two_versions(spark):
     folder = spark.catalog.getDatabase(db).locationUri.removeprefix("file:")
     assert spark.table(f"{db}.t").count() == 5
     assert os.listdir(folder) == ["t"] and len(os.listdir(os.path.join(folder, "t"))) == TB.KEPT_VERSIONS
+
+
+def test_versions_of_earlier_processes_are_listed(spark, monkeypatch):
+    table = f"{CX.new_database(spark, 't_listed')}.t"
+    for i in range(4):
+        monkeypatch.setattr(TB, "_written", {})  # a new process knows nothing of earlier ones
+        TB.replace_table(spark.range(i), table)
+    old = [r.path for r in TB.superseded_versions(spark, table).collect()]
+    assert sorted(spark.read.parquet(p).count() for p in old) == [0, 1, 2]
+    assert TB.read_table(spark, table).count() == 3
+
+
+def test_a_stop_while_the_schema_changes_leaves_the_new_table(spark, monkeypatch):
+    table = f"{CX.new_database(spark, 't_stopped')}.t"
+    TB.replace_table(spark.range(3), table)
+    run = spark.sql
+
+    def stop_after_drop(query, *args, **kwargs):
+        done = run(query, *args, **kwargs)
+        if query == f"DROP TABLE {table}":
+            raise InterruptedError
+        return done
+
+    monkeypatch.setattr(spark, "sql", stop_after_drop)
+    with pytest.raises(InterruptedError):
+        TB.replace_table(spark.range(5).selectExpr("id AS other"), table)
+    monkeypatch.undo()
+    assert not spark.catalog.tableExists(table)
+    found = TB.read_table(spark, table)
+    assert found.columns == ["other"] and found.count() == 5
