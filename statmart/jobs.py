@@ -19,7 +19,9 @@ from statmart.operators import breaks as BR
 from statmart.operators import changes as CH
 from statmart.operators import classify as CL
 from statmart.operators import components as CC
+from statmart.operators import dashboard as DB
 from statmart.operators import history as HI
+from statmart.operators import long_series as LS
 from statmart.operators import names as NM
 from statmart.operators import reports as R
 from statmart.operators import republished as RE
@@ -684,3 +686,16 @@ def sketches_by_landing_day(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{CX.new_work_dir(spark, 'sketches')}/daily"
     SK.daily_summaries(_records(spark, source_dir)).write.parquet(path)
     return SK.sketches_of_ranges(spark.read.parquet(path))
+
+
+def linked_long_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each survey and those it continues as one series at the newest level."""
+    CX.checkpoint_root(spark)
+    return LS.linked_long_series(read_source(spark, source_dir, "surveys"), _figures(spark, source_dir))
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by industry level and period, stored as a table for a dashboard."""
+    t = _table(spark, "dashboard", "sales")
+    TB.replace_table(DB.dashboard_cube(_latest(spark, source_dir)), t)
+    return TB.read_table(spark, t)
