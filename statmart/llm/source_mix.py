@@ -5,7 +5,8 @@ than its own size takes every document a whole number of times; what is left
 of its target goes to the documents below a threshold on the scale.
 Histograms of words by source and hash bucket find the threshold: the first
 gives the bucket in which the budget runs out, the next ones divide only that
-bucket.  Smaller budgets take subsets of what larger ones take.
+bucket.  Where a long document stands at the threshold, what it leaves of the
+budget goes to documents beyond that fit, by a threshold of their own.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BITS, LEVELS = 10, 3
 #: No source gives more than this many times its own size.
 MAX_REPEATS = 3
+#: Thresholds of a source, each for documents that fit into what is left.
+PASSES = 4
 
 
 def word_count(text: Column) -> Column:
@@ -56,41 +59,69 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return shares.select("source", "source_size", target.alias("target"))
 
 
-def mix_rules(sizes: DataFrame) -> DataFrame:
-    """One row per source: ``source, source_size, target, whole, below``.
+def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Where on the hash scale each source's budget runs out.
 
-    A document is taken ``whole`` times, and once more if its hash place is
-    smaller than ``below``.  ``sizes`` has ``doc_id, source, size``; it is read
-    once for each histogram, so callers store it first.
+    ``budgets`` has ``source, left`` and, to say which documents count, ``longest``
+    and ``start``, a place on the scale.  Returns ``source, longest, place, left, words``: the
+    budget left before the last bucket, and the words of that bucket, which
+    holds a document or few.
     """
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    rules = source_targets(sizes).withColumn("whole", whole.cast("int"))
-    left = F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))
-    edge = rules.select("source", F.lit(0).cast("long").alias("prefix"), left.alias("left"))
+    edge = budgets.withColumn("prefix", F.lit(0).cast("long"))
     for level in range(1, LEVELS + 1):
-        place = sizes.select("source", "size", hash_place(F.col("doc_id"), level).alias("place"))
+        place = sizes.select("source", "size", hash_place(F.col("doc_id")).alias("whole_place"), hash_place(F.col("doc_id"), level).alias("place"))
         s, e = place.alias("s"), edge.alias("e")
-        inside = F.col("s.source").eqNullSafe(F.col("e.source")) & (
-            F.shiftrightunsigned("s.place", BITS) == F.col("e.prefix"))
+        inside = F.col("s.source").eqNullSafe(F.col("e.source")) & (F.shiftrightunsigned("s.place", BITS) == F.col("e.prefix")) & (
+            F.col("s.size") <= F.col("e.longest")) & (F.col("s.whole_place") >= F.col("e.start"))
+        kept = ["longest", "start", "left"]
         histogram = s.join(e, inside).groupBy("s.source", "s.place").agg(
-            F.sum("size").alias("words"), F.first("e.left").alias("left"))
-        running = Window.partitionBy("source").orderBy("place")
-        upto = histogram.withColumn("upto", F.sum("words").over(running))
-        # The first bucket that the budget does not cover whole.
-        edge = upto.where(F.col("upto") > F.col("left")).groupBy("source").agg(
-            F.min_by(F.struct("place", (F.col("left") - F.col("upto") + F.col("words")).alias("left"), "words"),
+            F.sum("size").alias("words"), *[F.first(f"e.{c}").alias(c) for c in kept])
+        by_source = Window.partitionBy("source")
+        upto = histogram.withColumns({"upto": F.sum("words").over(by_source.orderBy("place")), "last": F.max("place").over(by_source)})
+        # The first bucket that the budget does not cover whole, or else the last.
+        edge = upto.where((F.col("upto") > F.col("left")) | (F.col("place") == F.col("last"))).groupBy("source").agg(
+            F.min_by(F.struct("place", "longest", "start", (F.col("left") - F.col("upto") + F.col("words")).alias("left"), "words"),
                      "place").alias("b"),
-        ).select("source", F.col("b.place").alias("prefix"), F.col("b.left").alias("left"), F.col("b.words").alias("words"))
-    # The last bucket holds a document or few: take it if that comes nearer.
-    nearest = F.col("prefix") + F.when(2 * F.col("left") >= F.col("words"), 1).otherwise(0)
-    below = edge.select("source", nearest.alias("below"))
-    r, b = rules.alias("r"), below.alias("b")
-    return r.join(b, F.col("r.source").eqNullSafe(F.col("b.source")), "left").select(
-        "r.*", F.coalesce("b.below", F.lit(0)).alias("below"))
+        ).select("source", F.col("b.place").alias("prefix"), "b.longest", "b.start", "b.left", "b.words")
+    return edge.select("source", "longest", F.col("prefix").alias("place"), "left", "words")
+
 
+def mix_rules(sizes: DataFrame) -> DataFrame:
+    """One row per source: ``source, source_size, target, whole, fits``.
 
-def _times(doc_id: Column) -> Column:
-    return F.col("whole") + (hash_place(doc_id) < F.col("below")).cast("int")
+    A document is taken ``whole`` times, and once more if for one of ``fits`` it has
+    at most ``longest`` words and its hash place is smaller than ``below``.
+    ``sizes`` has ``doc_id, source, size``; it is read once for each histogram,
+    so callers store it first.
+    """
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    rules = source_targets(sizes).withColumn("whole", whole.cast("int")).checkpoint()
+    left = F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))
+    start = F.lit(0).cast("long").alias("start")
+    found = _thresholds(sizes, rules.select("source", left.alias("left"), F.lit(2**62).alias("longest"), start)).checkpoint()
+    passes = found.withColumn("number", F.lit(0))
+    for number in range(1, PASSES):
+        rest = found.select("source", "left", F.floor("left").alias("longest"), F.col("place").alias("start"))
+        found = _thresholds(sizes, rest).checkpoint()
+        passes = passes.unionByName(found.withColumn("number", F.lit(number)))
+
+    # End where the budget is met best, with or without the last bucket.
+    ends = F.inline(F.array(
+        F.struct(F.col("left").alias("missed"), F.lit(0).alias("taken")),
+        F.struct(F.abs(F.col("words") - F.col("left")).alias("missed"), F.lit(1).alias("taken"))))
+    best = passes.select("source", "number", ends).groupBy("source").agg(
+        F.min(F.struct("missed", "number", "taken")).alias("end")).alias("b")
+    p, r = passes.alias("p"), rules.alias("r")
+    last = F.when(F.col("p.number") == F.col("b.end.number"), F.col("b.end.taken")).otherwise(0)
+    used = p.join(best, F.col("p.source").eqNullSafe(F.col("b.source"))).where("p.number <= b.end.number")
+    fits = used.groupBy("p.source").agg(
+        F.collect_list(F.struct("p.longest", (F.col("p.place") + last).alias("below"))).alias("fits")).alias("f")
+    return r.join(fits, F.col("r.source").eqNullSafe(F.col("f.source")), "left").select("r.*", "f.fits")
+
+
+def _times(doc_id: Column, size: Column) -> Column:
+    more = F.exists("fits", lambda f: (size <= f.longest) & (hash_place(doc_id) < f.below))
+    return F.col("whole") + F.coalesce(more, F.lit(False)).cast("int")
 
 
 def mix_sizes(sizes: DataFrame) -> DataFrame:
@@ -103,7 +134,7 @@ def mix_sizes(sizes: DataFrame) -> DataFrame:
     s, r = sizes.alias("s"), small_side(mix_rules(sizes)).alias("r")
     joined = s.join(r, F.col("s.source").eqNullSafe(F.col("r.source")), "left")
     return joined.select(
-        "s.doc_id", "s.source", "s.size", "r.source_size", "r.target", _times(F.col("s.doc_id")).alias("times"),
+        "s.doc_id", "s.source", "s.size", "r.source_size", "r.target", _times(F.col("s.doc_id"), F.col("s.size")).alias("times"),
     ).withColumn("taken", F.col("size") * F.col("times"))
 
 
@@ -115,8 +146,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with their own columns, repeated as often as taken."""
     rules = small_side(mix_rules(document_sizes(docs))).alias("r")
-    packed = docs.select(F.struct("*").alias("document"), "doc_id", "source").alias("d")
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size")).alias("d")
     joined = packed.join(rules, F.col("d.source").eqNullSafe(F.col("r.source")), "left")
     copies = F.explode(F.sequence(F.lit(1), F.col("times")))
-    taken = joined.select("document", _times(F.col("doc_id")).alias("times")).where(F.col("times") > 0)
+    taken = joined.select("document", _times(F.col("doc_id"), F.col("d.size")).alias("times")).where(F.col("times") > 0)
     return taken.select("document", copies).select("document.*")

@@ -335,3 +335,11 @@ def test_parts_of_a_group_go_to_several_tasks(spark, monkeypatch):
     used = tasks.groupBy(F.spark_partition_id()).count().count()
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert used > 4
+
+
+def test_a_long_document_does_not_spoil_a_budget(spark):
+    # One document in ten holds most words of its source, wherever it stands on the scale.
+    rows = [(i, source, 3000 if i % 10 == 0 else 1 + i % 90) for source in "ab" for i in range(ord(source) * 1000, ord(source) * 1000 + 200)]
+    mixed = source_mix.mix_sizes(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    for r in mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken")).collect():
+        assert abs(r.taken - r.target) <= 0.01 * r.target
