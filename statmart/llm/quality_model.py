@@ -1,143 +1,173 @@
 """Text quality as perplexity under a character n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of order 4 over 64
-character classes.  Spark counts the n-grams of all trusted text and joins
-the counts with the totals of their contexts, both spread by n-gram.  There
-are at most 64^4 n-grams, so the finished table has a fixed size (32 MiB) and
-goes to every task.  A document is kept if its perplexity is not above a high
-quantile of what trusted documents of its language have, or, where there are
-few of those, not far above the median of its language.
+The model is an interpolated modified Kneser-Ney model of order 4 over the
+characters themselves.  Its counts, joined with the totals of their contexts,
+stay in a table that is spread by n-gram and grows with the trusted text.
+Documents are scored in blocks of a few megabytes: the distinct n-grams of a
+block are joined with the table, and the rows found return to the block.  A
+document is kept if its perplexity is not above a high quantile of what
+trusted documents of its language have, or, where there are few of those, not
+far above the median of its language.  One in five trusted documents is left
+out of the model for this, since a text that it has seen looks more usual
+than an equally good new one.
+
+An n-gram is a long of 16 bits for each UTF-16 unit, the last one lowest.
+Shorter n-grams leave the upper bits 0, which no unit is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmart.llm.matching import match_documents, small_side
 
 ORDER = 4
-CLASSES = 64
+UNIT_BITS = 16
+#: Stands before the start of a text.
+START = 1
 #: Trusted documents up to this quantile of perplexity mark what is usual.
 QUANTILE = 0.99
-#: Perplexity may exceed that quantile by this factor.
-SLACK = 1.15
-#: Languages with fewer trusted documents are judged around their own median.
+#: Perplexity may exceed that quantile by this factor.  Text that reviewers
+#: reject exceeds it at least twofold; clean text with a password or key in it
+#: reaches 1.2.
+SLACK = 1.3
+#: One in this many trusted documents sets limits, the others train the model.
+HELD_OUT = 5
+#: Languages with fewer such documents are judged around their own median.
 MIN_TRUSTED = 100
 #: Characters of average text added to each document, so that a short one is
-#: not judged by a few rare words.
-PRIOR_CHARS = 200
-#: Texts are read in pieces of this many characters to bound memory.
+#: not judged by a few rare words, and the loss of each.
+PRIOR_CHARS, PRIOR_LOSS = 200, 2.0
+#: N-grams are held for this many characters at a time to bound memory.
 PIECE = 1 << 20
+#: Bytes of text in a block of documents, on average.
+BLOCK_BYTES = 8 << 20
 
 
-def _class_table() -> np.ndarray:
-    """Class of each code point below 65536.
-
-    0 is the start of a text; white space, digits, punctuation and symbols
-    have classes of their own, ASCII letters one each, and other letters share
-    five classes by code point.
-    """
-    table = 59 + np.arange(65536, dtype=np.int32) % 5
-    table[:128] = 6
-    table[[9, 11, 12, 13, 32]] = 1
-    table[10] = 2
-    table[48:58] = 3
-    table[[ord(c) for c in ",.;:?!'\"-()"]] = [4, 4, 4, 4, 5, 5, 5, 5, 5, 5, 5]
-    table[97:123] = np.arange(7, 33)
-    table[65:91] = np.arange(33, 59)
-    return table
-
-
-_CLASS_OF = _class_table()
-
-
-def ngram_codes(text: str) -> Iterator[np.ndarray]:
-    """Codes of the n-gram that ends at each character, in pieces."""
-    for start in range(0, len(text), PIECE):
-        piece = text[max(0, start - ORDER + 1) : start + PIECE]
-        points = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)
-        classes = _CLASS_OF[np.minimum(points, 65535)]
-        if start == 0:
-            classes = np.concatenate([np.zeros(ORDER - 1, np.int32), classes])
-        codes = classes[: len(classes) - ORDER + 1].copy()
+def ngram_codes(text: str | None) -> Iterator[np.ndarray]:
+    """The n-gram that ends at each UTF-16 unit, in pieces."""
+    units = np.frombuffer((text or "").encode("utf-16-le", "surrogatepass"), np.uint16)
+    units = np.concatenate([np.full(ORDER - 1, START, np.uint16), np.maximum(units, START)])
+    for start in range(0, len(units) - ORDER + 1, PIECE):
+        piece = units[start : start + PIECE + ORDER - 1].astype(np.uint64)
+        codes = piece[: len(piece) - ORDER + 1].copy()
         for i in range(1, ORDER):
-            codes *= CLASSES
-            codes += classes[i : len(classes) - ORDER + 1 + i]
+            codes <<= np.uint64(UNIT_BITS)
+            codes |= piece[i : len(codes) + i]
         yield codes
 
 
+def distinct_ngrams(texts: Iterable[pa.StringScalar]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct n-grams and their counts, for about ``PIECE`` characters at a time."""
+    held, size = [], 0
+    for text in texts:
+        for codes in ngram_codes(text.as_py()):
+            held.append(codes)
+            size += len(codes)
+            if size >= PIECE:
+                yield np.unique(np.concatenate(held), return_counts=True)
+                held, size = [], 0
+    if held:
+        yield np.unique(np.concatenate(held), return_counts=True)
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = np.zeros(CLASSES**ORDER, np.int32)
-        for text in batch.column("text"):  # one text in memory at a time
-            for codes in ngram_codes(text.as_py()):
-                np.add.at(counts, codes, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"gram": seen, "n": counts[seen].astype(np.int64)})
+        for grams, n in distinct_ngrams(batch.column("text")):
+            yield pa.RecordBatch.from_pydict({"gram": grams.view(np.int64), "n": n.astype(np.int64)})
 
 
-def _discounts(grams: DataFrame) -> list[float]:
-    """Discounts of n-grams counted once, twice, and three or more times."""
-    row = grams.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first()
+def _discount(level: DataFrame) -> F.Column:
+    """What to take off the counts of a level: by n-grams counted once, twice, or more often."""
+    row = level.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first()
     n1, n2, n3, n4 = (max(x, 1) for x in row)
     y = n1 / (n1 + 2 * n2)
-    return [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    d1, d2, d3 = (min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
+    return F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
 
 
-def train_model(trusted: DataFrame) -> np.ndarray:
-    """Log probability of the last character of each possible n-gram.
+def train_model(trusted: DataFrame) -> DataFrame:
+    """``gram, own, rest`` of the n-grams of all orders in ``trusted``.
 
-    ``trusted`` has ``text``; NULL texts are left out.  Without any text every
-    character is equally likely.
+    The probability of an n-gram's last character is ``own`` plus ``rest`` of
+    its context times the probability under the next shorter n-gram.  N-grams
+    that are missing have 0 and 1.  ``trusted`` has ``text``; NULL texts are
+    left out.
     """
     texts = trusted.select("text").where(F.col("text").isNotNull())
-    grams = texts.mapInArrow(_count_ngrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    levels = {ORDER: grams.checkpoint()}
+    level = texts.mapInArrow(_count_ngrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+    levels = [level.withColumn("cut", _discount(level))]
     for k in range(ORDER - 1, 0, -1):  # lower orders count the characters seen before an n-gram
-        levels[k] = levels[k + 1].groupBy((F.col("gram") % CLASSES**k).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-    prob = np.full(1, 1 / CLASSES)
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << UNIT_BITS * k) - 1))
+        level = level.groupBy(shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        levels.append(level.withColumn("cut", _discount(level)))
+    counts = reduce(DataFrame.unionByName, levels).withColumn("context", F.shiftrightunsigned("gram", UNIT_BITS))
+    contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
+    own = counts.join(contexts, "context").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"), F.lit(None).cast("double").alias("rest"))
+    rest = contexts.select(F.col("context").alias("gram"), F.lit(None).cast("double").alias("own"), (F.col("cuts") / F.col("total")).alias("rest"))
+    return own.unionByName(rest).groupBy("gram").agg(
+        F.coalesce(F.max("own"), F.lit(0.0)).alias("own"), F.coalesce(F.max("rest"), F.lit(1.0)).alias("rest")).checkpoint()
+
+
+def _parts(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each n-gram's ending of 1, 2, ... characters, and the context in it."""
     for k in range(1, ORDER + 1):
-        d1, d2, d3 = _discounts(levels[k])
-        n, context = F.col("n"), F.floor(F.col("gram") / CLASSES).alias("context")
-        counts = levels[k].select("gram", "n", context, F.when(n == 1, d1).when(n == 2, d2).otherwise(d3).alias("cut"))
-        contexts = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
-        parts = counts.join(contexts, "context").select(
-            "gram", "context", ((n - F.col("cut")) / F.col("total")).alias("own"),
-            (F.col("cuts") / F.col("total")).alias("rest")).toArrow()
-        gram, ctx, own, rest = (c.to_numpy() for c in parts.columns)
-        back_off = np.ones(CLASSES ** (k - 1))
-        back_off[ctx] = rest
-        # A context without its first character selects the lower order's row.
-        lower = prob.reshape(-1, CLASSES) if k > 1 else np.full((1, CLASSES), 1 / CLASSES)
-        prob = (back_off.reshape(-1, len(lower))[:, :, None] * lower).astype(np.float32).ravel()
-        prob[gram] += own
-    return np.log(prob).astype(np.float16)
-
-
-def perplexity_column(spark: SparkSession, model: np.ndarray):
-    """A function from a text column to its perplexity; NULL without text."""
-    shared = spark.sparkContext.broadcast(model)
-    usual = float(np.log(CLASSES) / 2)
-
-    def perplexity(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = shared.value
-
-        def of(text: str | None) -> float | None:
-            if not text:
-                return None
-            loss = -sum(float(table[codes].sum(dtype=np.float64)) for codes in ngram_codes(text))
-            return float(np.exp((loss + usual * PRIOR_CHARS) / (len(text) + PRIOR_CHARS)))
-
-        for batch in texts:
-            yield pa.array((of(t.as_py()) for t in batch), pa.float64())
-
-    # Otherwise filters on the result would be pushed down and score each text again.
-    return F.arrow_udf(perplexity, "double").asNondeterministic()
+        ending = grams & np.uint64((1 << UNIT_BITS * k) - 1)
+        yield ending, ending >> np.uint64(UNIT_BITS)
+
+
+def _block_ngrams(block: pa.Table) -> pa.Table:
+    """The distinct n-grams of all orders that scoring a block needs."""
+    full = [grams for grams, _ in distinct_ngrams(block.column("text"))]
+    grams = np.unique(np.concatenate(full)) if full else np.empty(0, np.uint64)
+    needed = np.unique(np.concatenate([part for pair in _parts(grams) for part in pair]))
+    return pa.table({"block": np.full(len(needed), block.column("block")[0].as_py()), "gram": needed.view(np.int64)})
+
+
+def _score_block(block: pa.Table, model: pa.Table) -> pa.Table:
+    """Perplexity of each text of a block, given the model's rows for it."""
+    known = pd.Index(model.column("gram").to_numpy())
+    own = np.append(model.column("own").to_numpy(), 0.0)  # the last one is for n-grams not found, at -1
+    rest = np.append(model.column("rest").to_numpy(), 1.0)
+    full = [grams for grams, _ in distinct_ngrams(block.column("text"))]
+    grams = np.unique(np.concatenate(full)) if full else np.empty(0, np.uint64)
+    prob = np.full(len(grams), 2.0**-UNIT_BITS)
+    for ending, context in _parts(grams):
+        prob = own[known.get_indexer(ending.view(np.int64))] + rest[known.get_indexer(context.view(np.int64))] * prob
+    loss = -np.log(prob)
+
+    def perplexity(text: str | None) -> float | None:
+        if not text:
+            return None
+        total, size = PRIOR_LOSS * PRIOR_CHARS, PRIOR_CHARS
+        for codes in ngram_codes(text):
+            total += float(loss[np.searchsorted(grams, codes)].sum())
+            size += len(codes)
+        return float(np.exp(total / size))
+
+    scores = pa.array((perplexity(text.as_py()) for text in block.column("text")), pa.float64())
+    return block.drop_columns(["block", "text"]).append_column("perplexity", scores)
+
+
+def score_texts(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """``docs`` with ``perplexity`` in place of ``text``; NULL without text.
+
+    Texts move once, to their block; both steps on blocks read that shuffle.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64(*docs.columns), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    blocks = docs.select(block, "*").repartition("block")
+    needed = blocks.groupBy("block").applyInArrow(_block_ngrams, "block long, gram long")
+    found = needed.join(model, "gram").select("block", "gram", F.col("own").cast("float"), F.col("rest").cast("float"))
+    schema = docs.drop("text").withColumn("perplexity", F.lit(None).cast("double")).schema
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_score_block, schema)
 
 
 def language_limits(scores: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -179,24 +209,25 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return match_documents(docs.select("doc_id", "text"), labels.where(F.col("quality") == 1))
 
 
-def _scores_and_limits(docs: DataFrame, labels: DataFrame):
-    perplexity = perplexity_column(docs.sparkSession, train_model(trusted_documents(docs, labels)))
-    scores = docs.select("doc_id", "lang", perplexity("text").alias("perplexity")).checkpoint()
-    return perplexity, scores, language_limits(scores, labels.where(F.col("quality") == 1))
-
-
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, lang, perplexity, limit, kept`` of every document."""
-    _, scores, limits = _scores_and_limits(docs, labels)
-    return judge(scores, limits)
+    return _judge_rows(docs.select("doc_id", "lang", "text"), labels)
+
+
+def _judge_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0
+    scores = score_texts(docs, train_model(trusted_documents(docs, labels.where(~held_out)))).checkpoint()
+    return judge(scores, language_limits(scores, labels.where(held_out & (F.col("quality") == 1))))
 
 
 def keep_usual(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``judge_documents`` keeps, with their own columns.
 
-    Texts are scored again where they lie, which is cheaper than moving them
-    to their scores.
+    Rows are told apart by a hash of what they are judged by, so that
+    documents without a ``doc_id`` of their own are too.
     """
-    perplexity, _, limits = _scores_and_limits(docs, labels)
-    scored = docs.select(F.struct("*").alias("document"), "lang", perplexity("text").alias("perplexity"))
-    return judge(scored, limits).where("kept").select("document.*")
+    row = F.xxhash64("doc_id", "lang", "text")
+    judged = _judge_rows(docs.select(row.alias("row"), "doc_id", "lang", "text"), labels)
+    rejected = judged.where(~F.col("kept")).select(F.col("row").alias("doc_id"))
+    keyed = docs.select(F.struct("*").alias("document"), row.alias("doc_id"))
+    return match_documents(keyed, rejected, "left_anti").select("document.*")

@@ -6,9 +6,11 @@ All texts, scores and labels here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -201,12 +203,68 @@ def test_quality_model_is_a_distribution_and_rejects_noise(spark):
     docs = [(i, prose(rng, 80), "aa") for i in range(150)] + [(200, "#%7&" * 100, "aa"), (201, prose(rng, 80), "aa")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
     trusted = spark.createDataFrame([(i, 1) for i in range(150)], "doc_id long, quality int")
-    table = np.exp(quality_model.train_model(frame.where("doc_id < 150")).astype(float))
-    assert np.allclose(table.reshape(-1, quality_model.CLASSES).sum(axis=1), 1, atol=0.02)
+    model = {r.gram: r for r in quality_model.train_model(frame.where("doc_id < 150")).collect()}
+    contexts = {gram >> 16 for gram in model if gram >> 48}
+    for context in contexts:  # what n-grams have and what they leave to shorter ones is all there is
+        own = sum(model[gram].own for gram in model if gram >> 16 == context)
+        assert own + model[context].rest == pytest.approx(1)
     kept = {r.doc_id: r.kept for r in quality_model.judge_documents(frame, trusted).collect()}
     assert not kept[200] and kept[201]
 
 
+def plain_perplexities(trusted: list[str], texts: list[str]) -> list[float]:
+    """Modified Kneser-Ney over strings, written out from its definition."""
+    start = "\x01" * 3
+    levels = {4: Counter((start + t)[i : i + 4] for t in trusted for i in range(len(t)))}
+    for k in (3, 2, 1):
+        levels[k] = Counter(gram[1:] for gram in levels[k + 1])
+    cuts = {}
+    for k, level in levels.items():
+        n = [max(sum(c == i for c in level.values()), 1) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts[k] = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3)]
+
+    def probability(gram: str) -> float:
+        if not gram:
+            return 2**-16
+        level, cut = levels[len(gram)], cuts[len(gram)]
+        after = [n for other, n in level.items() if other[:-1] == gram[:-1]]
+        if not after:
+            return probability(gram[1:])
+        n = level.get(gram, 0)
+        own = n - cut[min(n, 3) - 1] if n else 0
+        return (own + sum(cut[min(m, 3) - 1] for m in after) * probability(gram[1:])) / sum(after)
+
+    known = functools.cache(probability)
+    prior = quality_model.PRIOR_CHARS
+    return [np.exp((quality_model.PRIOR_LOSS * prior - sum(np.log(known((start + t)[i : i + 4])) for i in range(len(t))))
+                   / (prior + len(t))) for t in texts]
+
+
+def test_perplexities_match_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "BLOCK_BYTES", 2000)  # several blocks
+    rng = random.Random(21)
+    chinese = "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(60))
+    trusted = [prose(rng, 30) for _ in range(12)] + [chinese[i : i + 30] * 2 for i in range(20)]
+    texts = [*trusted, prose(rng, 50, "bb"), "k", "\uffff unseen", chinese[::-1], "".join(rng.sample(chinese, 50))]
+    model = quality_model.train_model(spark.createDataFrame([(t,) for t in trusted], "text string"))
+    docs = spark.createDataFrame([*enumerate(texts), (99, None), (98, "")], "i long, text string")
+    found = {r.i: r.perplexity for r in quality_model.score_texts(docs, model).collect()}
+    assert found.pop(99) is None and found.pop(98) is None
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_perplexities(trusted, texts), rel=1e-5)
+
+
+def test_quality_model_reads_chinese(spark):
+    rng = random.Random(22)
+    words = ["".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(2)) for _ in range(200)]
+    docs = [(i, "".join(rng.choices(words, k=150)), "zh") for i in range(200)]
+    docs += [(i, "".join(rng.sample(text, len(text))), "zh") for i, (_, text, _) in enumerate(docs[:20], 500)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame([(i, 1) for i in range(150)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_model.judge_documents(frame, trusted).where("kept").collect()}
+    assert kept == set(range(200))
+
+
 def test_quality_model_keeps_languages_without_trusted_text(spark):
     rng = random.Random(17)
     docs = [(i, prose(rng, 80), "aa") for i in range(150)] + [(i, prose(rng, 80, "bb"), "bb") for i in range(200, 230)]
@@ -317,13 +375,22 @@ def test_token_files_stitch_documents_across_blocks(spark, tmp_path, monkeypatch
     assert sorted((os.path.basename(r.path), r.document, r.n_tokens, r.complete) for r in found) == expected
 
 
+def test_texts_move_to_their_block_once(spark):
+    docs = spark.createDataFrame([(i, "kato mire suno " * i) for i in range(1, 9)], "doc_id long, text string")
+    scores = quality_model.score_texts(docs, quality_model.train_model(docs))
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("REPARTITION_BY_COL") == 2 and "ReusedExchange" in plan  # the second is a reference to the first
+
+
 def python_steps(df) -> int:
-    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum(plan.count(step) for step in ("EvalPython", "InArrow", "InPandas"))
 
 
-def test_each_text_is_scored_once(spark, labels):
+def test_filtering_by_quality_does_not_score_again(spark, labels):
     docs = spark.createDataFrame([(i, "kato mire suno " * i, "aa", "s") for i in range(1, 9)], "doc_id long, text string, lang string, source string")
-    assert python_steps(quality_model.keep_usual(docs, labels)) == 1
+    assert python_steps(quality_model.keep_usual(docs, labels)) == 0
 
 
 def test_parts_of_a_group_go_to_several_tasks(spark, monkeypatch):
