@@ -48,7 +48,7 @@ PRIOR_CHARS, PRIOR_LOSS = 200, 2.0
 #: N-grams are held for this many characters at a time to bound memory.
 PIECE = 1 << 20
 #: Bytes of text in a block of documents, on average.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 
 def ngram_codes(text: str | None) -> Iterator[np.ndarray]:
