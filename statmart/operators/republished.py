@@ -1,14 +1,14 @@
 """Series that were published again in another survey under other codes.
 
-Codes say nothing here, so series are compared by their figures.  Two series
-that agree in enough months share figures, but some figures, such as 0, are
-shared by very many.  So each series is looked up only by its rarest ones: if it
-leaves out fewer figures than the two must share, one of these is common to both.
+Codes say nothing here, so series are compared by their figures.  One figure
+is soon shared by many series, two of them by few.  So series are looked up by
+pairs of figures: of 12 months with different numbers, which two such series
+share at least, two are a multiple of 11 months apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmart.functions.timeparts import month_index
@@ -16,8 +16,28 @@ from statmart.functions.timeparts import month_index
 SERIES = ("survey_id", "area_code", "industry_code")
 #: Fewest common months, percentage of them with equal values, and different numbers among these.
 MIN_COMMON, PERCENT_EQUAL, MIN_DIFFERENT = 24, 90, 12
-#: Equal months that any two such series have at least.
-MIN_EQUAL = -(-MIN_COMMON * PERCENT_EQUAL // 100)
+#: Every so many months a pair of figures is looked up; of ``MIN_DIFFERENT`` months, two are that far apart.
+STEP = MIN_DIFFERENT - 1
+
+
+def _pairs_of_figures(figures: Column) -> Column:
+    """Hashes of all pairs of different values that are a multiple of ``STEP`` months apart."""
+    def later(some: Column, x: Column) -> Column:
+        return F.filter(some, lambda y: (y["t"] > x["t"]) & (y["value"] != x["value"]))
+
+    def hashes(some: Column) -> Column:
+        return F.flatten(F.transform(some, lambda x: F.transform(later(some, x), lambda y: F.xxhash64(x["t"], x["value"], y["t"], y["value"]))))
+
+    steps = F.sequence(F.lit(0), F.lit(STEP - 1))
+    return F.flatten(F.transform(steps, lambda r: hashes(F.filter(figures, lambda x: F.pmod(x["t"], F.lit(STEP)) == r))))
+
+
+def likely_pairs(series: DataFrame) -> DataFrame:
+    """``series, other_series`` of different surveys that have a pair of figures in common."""
+    keys = series.select("survey_id", "series", F.explode(_pairs_of_figures(F.col("figures"))).alias("key"))
+    # Spark takes exploded rows for as small as their arrays, and would broadcast them.
+    pairs = keys.hint("merge").join(keys.select(F.col("survey_id").alias("other_survey_id"), F.col("series").alias("other_series"), "key"), "key")
+    return pairs.where("survey_id < other_survey_id").select("series", "other_series").distinct()
 
 
 def same_series(figures: DataFrame) -> DataFrame:
@@ -26,21 +46,16 @@ def same_series(figures: DataFrame) -> DataFrame:
     The series of the smaller ``survey_id`` comes first; ``common_months`` have a
     value in both, ``equal_months`` the same one.
     """
-    values = figures.where(F.col("value").isNotNull()).select(*SERIES, month_index("month").alias("t"), "value").distinct()
-    series = values.groupBy(*SERIES).agg(
-        F.map_from_entries(F.collect_list(F.struct("t", "value"))).alias("by_month"), F.count(F.lit(1)).alias("n"),
-        F.count_distinct("value").alias("different"))
-    series = series.where((F.col("n") >= MIN_COMMON) & (F.col("different") >= MIN_DIFFERENT))
-    shared = values.groupBy("t", "value").agg(F.count_distinct("survey_id").alias("surveys"), F.count(F.lit(1)).alias("frequency"))
-    rarity = Window.partitionBy(*SERIES).orderBy("frequency", "t", "value")
-    ranked = values.join(shared, ["t", "value"]).join(series.select(*SERIES, "n"), list(SERIES)).withColumn("rank", F.row_number().over(rarity))
-    keys = ranked.where((F.col("rank") <= F.col("n") - MIN_EQUAL + 1) & (F.col("surveys") > 1)).select(*SERIES, "t", "value")
-
-    other = [F.col(c).alias(f"other_{c}") for c in SERIES]
-    pairs = keys.join(keys.select(*other, "t", "value"), ["t", "value"]).where("survey_id < other_survey_id")
-    pairs = pairs.select(*SERIES, *[f"other_{c}" for c in SERIES]).distinct()
-    pairs = pairs.join(series.select(*SERIES, "by_month"), list(SERIES)).join(
-        series.select(*other, F.col("by_month").alias("other")), [f"other_{c}" for c in SERIES])
+    values = figures.dropna(subset=[*SERIES, "value"]).select(*SERIES, month_index("month").alias("t"), "value")
+    series = values.groupBy(*SERIES).agg(F.collect_set(F.struct("t", "value")).alias("figures"))
+    series = series.where((F.size("figures") >= MIN_COMMON) & (F.size(F.array_distinct("figures.value")) >= MIN_DIFFERENT))
+    # Series with equal hashes only make more pairs to compare.
+    series = series.withColumn("series", F.xxhash64(*SERIES))
+
+    other = [F.col(c).alias(f"other_{c}") for c in (*SERIES, "series")]
+    by_month = F.map_from_entries("figures")
+    pairs = likely_pairs(series).join(series.select(*SERIES, "series", by_month.alias("by_month")), "series").join(
+        series.select(*other, by_month.alias("other")), "other_series").where("survey_id < other_survey_id")
     common = F.map_filter("by_month", lambda t, _: F.map_contains_key("other", t))
     equal = F.map_filter("common", lambda t, v: F.element_at("other", t) == v)
     found = pairs.withColumn("common", common).withColumn("equal", equal).where(

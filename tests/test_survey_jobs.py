@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statmart import jobs
+from statmart.operators import republished as RE
 from statmart.operators import survey_forecast as SF
 
 
@@ -103,3 +104,22 @@ def test_ranges_of_landing_days_are_close_to_exact(spark, request, scale):
             assert low < high and low + 1 - slack <= wanted <= high + slack
         else:
             assert r.median is None
+
+
+def test_single_shared_figures_make_no_pairs_to_compare(spark):
+    # Made-up series: each of 40 shares one figure with every other one; the last is a copy of the first.
+    rows = [(s, s, [(t, s * (t - 1) % 41) for t in range(1, 41)]) for s in range(1, 41)]
+    rows.append((99, 99, rows[0][2]))
+    series = spark.createDataFrame(rows, "survey_id long, series long, figures array<struct<t:int,value:long>>")
+    assert [tuple(r) for r in RE.likely_pairs(series).collect()] == [(1, 99)]
+
+
+def test_republished_series_with_the_fewest_equal_months(spark):
+    # Made-up series with 24 common months scattered over 70, of which 22 have equal values, 12 of them different.
+    months = sorted(np.random.default_rng(5).choice(70, 24, replace=False).tolist())
+    one = {t: 1000 + t for t in range(70)} | {t: i % 12 for i, t in enumerate(months)}
+    other = {t: one[t] for t in months} | {months[22]: 77, months[23]: 78}
+    rows = [(k, "00000", "37", f"{2010 + t // 12}-{t % 12 + 1:02d}-01", v) for k, some in ((1, one), (2, other)) for t, v in some.items()]
+    figures = spark.createDataFrame(rows + rows[:3], "survey_id long, area_code string, industry_code string, month string, value long")
+    got = RE.same_series(figures.withColumn("month", F.to_date("month"))).collect()
+    assert [tuple(r) for r in got] == [(1, "00000", "37", 2, "00000", "37", 24, 22)]
