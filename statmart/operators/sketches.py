@@ -7,7 +7,7 @@ shuffle, so memory per group is fixed however many rows a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statmart.functions.timeparts import utc_date
@@ -62,16 +62,33 @@ def daily_summaries(records: DataFrame) -> DataFrame:
 def sketches_of_ranges(summaries: DataFrame, ranges: tuple[int, ...] = RANGES) -> DataFrame:
     """Counts, distinct series and median of every range that ends on a landing day.
 
-    Only summaries are read, never records.  A day's summary goes to each range
-    that covers it, so the work depends on days, not on rows.
+    Only summaries are read, never records.  Time is cut into blocks as long as
+    the range, so a range is the end of one block and the beginning of the next.
+    Both grow day by day, so each summary is merged twice per range, however
+    many days that covers.
     """
-    ends = summaries.select("stats_id", F.col("day").alias("last_day"))
-    age = F.datediff("last_day", "day")
-    days = F.explode(F.filter(F.array(*map(F.lit, ranges)), lambda d: age < d)).alias("days")
-    covered = summaries.join(ends, "stats_id").where((age >= 0) & (age < max(ranges)))
-    merged = covered.select("stats_id", "last_day", days, "record_rows", "n", "series", "values").groupBy("stats_id", "last_day", "days").agg(
-        F.sum("record_rows").alias("record_rows"), F.sum("n").alias("n"), F.hll_union_agg("series").alias("series"),
-        F.kll_merge_agg_bigint("values", QUANTILE_SIZE).alias("values"))
-    median = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_bigint("values", F.lit(0.5)))
-    return merged.select(
-        "stats_id", "last_day", "days", "record_rows", "n", F.hll_sketch_estimate("series").cast("double").alias("series_estimate"), median.alias("median"))
+    day = F.unix_date("day")
+    spread = summaries.dropna(subset=["stats_id", "day"]).select("*", F.explode(F.array(*map(F.lit, ranges))).alias("days"))
+    # A day counts in its own block, and leaves the ranges of the next one after ``days`` days.
+    spread = spread.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("earlier"))
+    spread = spread.withColumn("block", F.floor(day / F.col("days")) + F.col("earlier").cast("int")).withColumn(
+        "place", day + F.when(F.col("earlier"), F.col("days")).otherwise(0))
+    block = Window.partitionBy("stats_id", "days", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def merged(rows: Column, over: WindowSpec) -> Column:
+        part = {c: F.when(rows, F.col(c)) for c in ("record_rows", "n", "series", "values")}
+        return F.struct(
+            F.coalesce(F.sum(part["record_rows"]).over(over), F.lit(0)).alias("record_rows"),
+            F.coalesce(F.sum(part["n"]).over(over), F.lit(0)).alias("n"),
+            F.hll_union_agg(part["series"]).over(over).alias("series"),
+            F.kll_merge_agg_bigint(part["values"], QUANTILE_SIZE).over(over).alias("values"))
+
+    ends = spread.select("*", merged(F.col("earlier"), block.orderBy(F.desc("place"), "earlier")).alias("before"))
+    ends = ends.where(~F.col("earlier")).select("*", merged(F.lit(True), block.orderBy("place")).alias("since"))
+    n = F.col("before.n") + F.col("since.n")
+    # A union of no sketches has a coarser default size, which the other side must not take on.
+    series = F.when(F.col("before.record_rows") > 0, F.hll_union("before.series", "since.series")).otherwise(F.col("since.series"))
+    median = F.when(n > 0, F.kll_sketch_get_quantile_bigint(F.kll_sketch_merge_bigint("before.values", "since.values"), F.lit(0.5)))
+    return ends.select(
+        "stats_id", F.col("day").alias("last_day"), "days", (F.col("before.record_rows") + F.col("since.record_rows")).alias("record_rows"), n.alias("n"),
+        F.hll_sketch_estimate(series).cast("double").alias("series_estimate"), median.alias("median"))

@@ -40,3 +40,7 @@ def test_latest_revision_is_reduced_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.latest_revision_monthly(spark, sf001))
     # The last line of a plan runs first.
     assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange hashpartitioning")
+
+
+def test_summaries_of_days_are_not_joined_with_every_range(spark, sf001):
+    assert "Join" not in _plan(jobs.sketches_by_landing_day(spark, sf001))
