@@ -54,7 +54,8 @@ def match_misspelt_names(names: DataFrame) -> DataFrame:
     forms = names.where(F.col("name").isNotNull()).select("name", known.alias("official")).distinct().withColumn("form", compared_form("name"))
     typed = forms.where(~F.col("official")).select("name", "form")
     official = forms.where("official").select(F.col("form").alias("match")).distinct()
-    pairs = typed.select("form").distinct().select("form", _keys("form").alias("key")).join(
+    # Spark takes exploded rows for as small as their names, and would broadcast them.
+    pairs = typed.select("form").distinct().select("form", _keys("form").alias("key")).hint("merge").join(
         official.select("match", _keys("match").alias("key")), "key")
     near = pairs.where(F.abs(F.length("form") - F.length("match")) <= MAX_DISTANCE).withColumn(
         "distance", F.levenshtein("form", "match", MAX_DISTANCE)).where("distance >= 0")

@@ -44,3 +44,9 @@ def test_latest_revision_is_reduced_before_the_shuffle(spark, sf001):
 
 def test_summaries_of_days_are_not_joined_with_every_range(spark, sf001):
     assert "Join" not in _plan(jobs.sketches_by_landing_day(spark, sf001))
+
+
+def test_keys_of_names_are_not_broadcast(spark, sf001):
+    plan = _plan(jobs.match_misspelt_labels(spark, sf001))
+    assert "Generate explode" in plan and "Generate explode" not in "".join(
+        part.split("Exchange hashpartitioning")[0] for part in plan.split("BroadcastExchange")[1:])
