@@ -50,3 +50,9 @@ def test_keys_of_names_are_not_broadcast(spark, sf001):
     plan = _plan(jobs.match_misspelt_labels(spark, sf001))
     assert "Generate explode" in plan and "Generate explode" not in "".join(
         part.split("Exchange hashpartitioning")[0] for part in plan.split("BroadcastExchange")[1:])
+
+
+def test_copies_are_counted_after_the_shuffle(spark, sf001):
+    plan = _plan(jobs.dedupe_raw_records(spark, sf001))
+    # The last line of a plan runs first.
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("HashAggregate") and plan.count("Exchange") == 1
