@@ -12,9 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows of a landed file; a compressed file is read by one task.
+ROWS_PER_FILE = 2_000_000
+
 
 def land_csv(df: DataFrame, folder: str) -> str | None:
-    """Write ``df`` as CSV with one header row, replacing what ``folder`` held.
+    """Write ``df`` as gzip-compressed CSV with one header row per file, replacing
+    what ``folder`` held.
 
     NULL is written as an empty field and the empty string as a quoted empty
     field, so both read back as written; timestamps keep their microseconds.
@@ -28,7 +32,7 @@ def land_csv(df: DataFrame, folder: str) -> str | None:
     (df.write.mode("errorifexists").option("header", True).option("emptyValue", '""').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .option("encoding", "UTF-8").csv(staged))
+     .option("encoding", "UTF-8").option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE).csv(staged))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     replaced = fs.exists(path(target))

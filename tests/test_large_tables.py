@@ -59,6 +59,14 @@ def test_named_refresh_keeps_what_it_completed(spark):
     assert RF.daily_full_refresh(spark, records, db, run="a").collect() == first
 
 
+def test_landed_csv_is_compressed_and_read_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(LD, "ROWS_PER_FILE", 20)
+    records = _records(spark).coalesce(1)
+    LD.land_csv(records, f"{scratch}/landed")
+    assert len(glob.glob(f"{scratch}/landed/*.csv.gz")) == 3
+    assert sorted(TB.read_csv(spark, f"{scratch}/landed").collect()) == sorted(records.collect())
+
+
 def _sorted_in_parts(spark, monkeypatch, sort, key):
     monkeypatch.setattr(S, "ROWS_PER_SORT", 10)
     result = sort(S.build_classified(S.build_monthly(_records(spark))))
