@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmart.sources.responses import full_uri
+from statmart.sources.responses import BODIES_AT_ONCE, full_uri
 from statmart.sources.stats_api import Transport
 
 
@@ -37,20 +37,21 @@ def store_recordings(recorded: DataFrame, folder: str) -> Transport:
         "params", F.to_json(F.struct("status", "content_type", "body")).alias("answer"))
 
     def write(batches):
-        import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
 
         fs, root = pafs.FileSystem.from_uri(uri)
         fs.create_dir(root, recursive=True)
         for batch in batches:
-            for params, answer in zip(batch["params"], batch["answer"]):
-                part = f"{root}/{uuid.uuid4().hex}.part"
-                with fs.open_output_stream(part) as out:
-                    out.write(answer.encode())
-                fs.move(part, f"{root}/{recording_name([(p['name'], p['value']) for p in params])}")
-            yield pd.DataFrame({"files": [len(batch)]})
-
-    answers.mapInPandas(write, "files long").agg(F.sum("files")).first()
+            for start in range(0, batch.num_rows, BODIES_AT_ONCE):
+                for row in batch.slice(start, BODIES_AT_ONCE).to_pylist():
+                    part = f"{root}/{uuid.uuid4().hex}.part"
+                    with fs.open_output_stream(part) as out:
+                        out.write(row["answer"].encode())
+                    fs.move(part, f"{root}/{recording_name([(p['name'], p['value']) for p in row['params']])}")
+            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+
+    answers.mapInArrow(write, "files long").agg(F.sum("files")).first()
     return recorded_transport(uri)
 
 

@@ -26,6 +26,9 @@ ANSWER_SCHEMA = (
     "fetched_at timestamp, error string"
 )
 
+#: Answers that a task holds at a time.
+ANSWERS_AT_ONCE = 100
+
 # transport(url, params, timeout) -> (status, content_type, body bytes), or None
 # when nobody answers.  It gets params as a dict or list of pairs, as requested.
 Transport = Callable[[str, dict | list, float], tuple[int, str, bytes] | None]
@@ -77,7 +80,8 @@ def fetch_answers(
 
         import pandas as pd
 
-        for pdf in batches:
+        # Answers are far larger than requests, so they leave in small parts.
+        for pdf in (batch[i : i + ANSWERS_AT_ONCE] for batch in batches for i in range(0, len(batch), ANSWERS_AT_ONCE)):
             out = []
             for rid, url, params in zip(pdf["request_id"], pdf["url"], pdf["params"]):
                 if as_pairs:

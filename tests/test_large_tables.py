@@ -67,6 +67,15 @@ def test_landed_csv_is_compressed_and_read_by_many_tasks(spark, scratch, monkeyp
     assert sorted(TB.read_csv(spark, f"{scratch}/landed").collect()) == sorted(records.collect())
 
 
+def test_bodies_are_landed_in_small_parts(scratch):
+    n = RS.BODIES_AT_ONCE * 2 + 1
+    batch = pa.RecordBatch.from_pydict({"request_id": list(range(n)), "landed": [i != 1 for i in range(n)], "body": ["売上"] * n})
+    parts = list(RS._land_batches(f"file://{scratch}/landed")(iter([batch])))
+    assert [p.num_rows for p in parts] == [RS.BODIES_AT_ONCE, RS.BODIES_AT_ONCE, 1]
+    assert parts[0].schema.names == ["request_id", "landed", "path"] and parts[0]["path"][1].as_py() is None
+    assert len(glob.glob(f"{scratch}/landed/*.csv")) == n - 1
+
+
 def _sorted_in_parts(spark, monkeypatch, sort, key):
     monkeypatch.setattr(S, "ROWS_PER_SORT", 10)
     result = sort(S.build_classified(S.build_monthly(_records(spark))))
