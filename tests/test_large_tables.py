@@ -76,6 +76,16 @@ def test_bodies_are_landed_in_small_parts(scratch):
     assert len(glob.glob(f"{scratch}/landed/*.csv")) == n - 1
 
 
+def test_answers_are_checked_once(spark):
+    rows = [(1, 1, 200, HEADER + "\n売上高,37通信業,全国,2020年1月,百万円,5\n"), (2, 2, 200, HEADER + '\n"a""b",c\n'),
+            (3, 3, 200, HEADER + '\n"a,b",,,,,\n,,,,,\n"a'), (4, 4, 200, "<html>"), (5, 5, None, None)]
+    answers = spark.createDataFrame(rows, "response_id long, request_id long, status int, body string")
+    checked = RS.validate_answers(answers, carry=())
+    assert [(r.reason, r.data_lines, r.bad_lines) for r in checked.orderBy("response_id").collect()] == [
+        (None, 1, 0), ("ragged", 1, 1), ("ragged", 3, 1), ("not_csv", None, None), ("timeout", None, None)]
+    assert checked.where(~F.col("ok"))._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def _sorted_in_parts(spark, monkeypatch, sort, key):
     monkeypatch.setattr(S, "ROWS_PER_SORT", 10)
     result = sort(S.build_classified(S.build_monthly(_records(spark))))
