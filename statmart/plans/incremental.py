@@ -70,7 +70,9 @@ def query_api(
     code = F.col("area_code")
     able = requests.where((F.col("tab_code") == item[0]) & ((code == area[0]) | code.isNull()))
     good = ask_and_check(able, transport, work_dir, credential).where("ok")
-    lines = parse_landed(with_checks(good).join(able.select("request_id", "stats_id"), "request_id"), carry=("stats_id",))
+    # Compressed answers look small to Spark, which would broadcast their bodies.
+    known = good.hint("merge").join(able.select("request_id", "stats_id"), "request_id")
+    lines = parse_landed(with_header(known), carry=("stats_id",))
     return lines.where((F.col("item") == item[1]) & (F.col("area") == area[1])).select(
         "request_id", "line_no", "stats_id", "industry", "period", "unit", "value")
 
@@ -111,8 +113,9 @@ def merge_answers(requests: DataFrame, answers: DataFrame, store: str) -> DataFr
     earlier records, and later requests replace earlier ones.  Merging the same
     answers again changes nothing.
     """
-    good = with_checks(answers.where("ok")).join(requests.select("request_id", "stats_id", "requested_at"), "request_id")
-    lines = parse_landed(good, carry=("stats_id", "requested_at"))
+    # Compressed answers look small to Spark, which would broadcast their bodies.
+    good = answers.where("ok").hint("merge").join(requests.select("request_id", "stats_id", "requested_at"), "request_id")
+    lines = parse_landed(with_header(good), carry=("stats_id", "requested_at"))
     order = F.col("requested_at"), F.col("request_id"), F.col("line_no").cast("long")
     rows = _mart_rows(lines, True, *order)
     revision_store.merge(rows, store, MART_KEY, ["revision"])

@@ -93,3 +93,12 @@ def _sorted_in_parts(spark, monkeypatch, sort, key):
     keys = [r[key] for r in result.collect()]
     assert keys == sorted(keys) and len(keys) == 60
     assert sort(result.where("false")).collect() == []
+
+
+def test_bodies_are_not_broadcast(spark, scratch):
+    pairs = "array<struct<name:string,value:string>>"
+    requests = spark.createDataFrame([(1, "t", "001", None, "http://api", [])], "request_id long, stats_id string, "
+                                     f"tab_code string, area_code string, endpoint string, params {pairs}")
+    body = f"{HEADER}\n売上高,37通信業,全国,2020年1月,百万円,5\n".encode()
+    found = IR.query_api(requests, lambda url, params, timeout: (200, "text/csv", body), scratch, ("001", "売上高"), ("00000", "全国"))
+    assert "BroadcastHashJoin" not in _plan(found) and [r.value for r in found.collect()] == [5]
