@@ -99,6 +99,10 @@ def test_rows_sorted_by_division_are_spread_by_their_number(spark, monkeypatch):
     _sorted_in_parts(spark, monkeypatch, S.sort_by_division, "middle_category")
 
 
+def test_rows_sorted_by_name_are_spread_by_their_number(spark, monkeypatch):
+    _sorted_in_parts(spark, monkeypatch, S.sort_by_division_name, "middle_category_name")
+
+
 def test_bodies_are_not_broadcast(spark, scratch):
     pairs = "array<struct<name:string,value:string>>"
     requests = spark.createDataFrame([(1, "t", "001", None, "http://api", [])], "request_id long, stats_id string, "
