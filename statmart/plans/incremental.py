@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statmart.operators import stages as S
 from statmart.sources import revision_store
-from statmart.sources.responses import land_bodies, parse_landed, validate_answers, with_checks, write_quarantine
+from statmart.sources.responses import land_bodies, parse_landed, validate_answers, with_header, write_quarantine
 from statmart.sources.stats_api import Transport, fetch_answers, requests_from_extract
 
 MART_KEY = ("stats_id", "item", "area", "industry", "date")
@@ -103,7 +103,7 @@ def _mart_rows(raw: DataFrame, fetched: bool, *order: Column) -> DataFrame:
 def merge_records(records: DataFrame, store: str) -> None:
     """Put records loaded earlier into the mart store."""
     order = F.col("landed_at"), F.col("line_no").cast("long"), F.col("request_id")
-    revision_store.merge(_mart_rows(records, False, *order), store, MART_KEY, ["revision"])
+    revision_store.merge(_mart_rows(records, False, *order), store)
 
 
 def merge_answers(requests: DataFrame, answers: DataFrame, store: str) -> DataFrame:
@@ -118,6 +118,6 @@ def merge_answers(requests: DataFrame, answers: DataFrame, store: str) -> DataFr
     lines = parse_landed(with_header(good), carry=("stats_id", "requested_at"))
     order = F.col("requested_at"), F.col("request_id"), F.col("line_no").cast("long")
     rows = _mart_rows(lines, True, *order)
-    revision_store.merge(rows, store, MART_KEY, ["revision"])
+    revision_store.merge(rows, store)
     mart = revision_store.read_latest(requests.sparkSession, store, MART_KEY, rows.schema, ["revision"])
     return mart.select(*MART_KEY, *MART_VALUES, F.col("revision.fetched").alias("fetched"))

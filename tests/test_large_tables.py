@@ -110,3 +110,23 @@ def test_bodies_are_not_broadcast(spark, scratch):
     body = f"{HEADER}\n売上高,37通信業,全国,2020年1月,百万円,5\n".encode()
     found = IR.query_api(requests, lambda url, params, timeout: (200, "text/csv", body), scratch, ("001", "売上高"), ("00000", "全国"))
     assert "BroadcastHashJoin" not in _plan(found) and [r.value for r in found.collect()] == [5]
+
+
+def test_compacted_store_is_read_as_it_is(spark, scratch):
+    def rows(*values):
+        at = dt.datetime(2021, 1, 1)
+        return spark.createDataFrame([(k, v, at + dt.timedelta(days=v)) for k, v in values], "k int, v int, at timestamp")
+
+    def read():
+        return revision_store.read_latest(spark, f"{scratch}/store", ["k"], schema, ["at"])
+
+    schema = rows((1, 1)).schema
+    revision_store.merge(rows((1, 1), (1, 2), (2, 1)), f"{scratch}/store")
+    revision_store.merge(rows((2, 3)), f"{scratch}/store")
+    assert sorted((r.k, r.v) for r in read().collect()) == [(1, 2), (2, 3)]
+    columns = read().columns
+    revision_store.compact(spark, f"{scratch}/store", ["k"], schema, ["at"])
+    assert "Exchange" not in _plan(read()) and read().columns == columns
+    assert sorted((r.k, r.v) for r in read().collect()) == [(1, 2), (2, 3)]
+    revision_store.merge(rows((1, 5), (2, 1)), f"{scratch}/store")
+    assert sorted((r.k, r.v) for r in read().collect()) == [(1, 5), (2, 3)]
