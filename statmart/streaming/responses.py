@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmart.sources.latest_store import BATCH, read_batches, write_batches
-from statmart.sources.responses import RAW_COLUMNS, parse_landed, validate_answers, with_checks
+from statmart.sources.responses import RAW_COLUMNS, parse_landed, validate_answers, with_header
 from statmart.streaming.common import run_to_end
 
 STORE_SCHEMA = (
@@ -41,7 +41,7 @@ def merge_answers_batch(store_path: str, quarantine_path: str):
     answers aside."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        good = with_checks(batch).where(F.coalesce((F.col("status") == 200) & F.col("header_ok"), F.lit(False)))
+        good = with_header(batch).where(F.coalesce((F.col("status") == 200) & F.col("header_ok"), F.lit(False)))
         parsed = parse_landed(good, carry=("response_id", "attempt"))
         markers = good.select("request_id", "response_id", "attempt")
         rows = parsed.unionByName(markers, allowMissingColumns=True)
