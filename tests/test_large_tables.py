@@ -112,6 +112,13 @@ def test_bodies_are_not_broadcast(spark, scratch):
     assert "BroadcastHashJoin" not in _plan(found) and [r.value for r in found.collect()] == [5]
 
 
+def test_labels_of_months_become_dates(spark):
+    labels = {"2020年1月": "2020-01-01", "2020年11月  p": "2020-11-01", "2020年1月  p": "2020-01-01", "年月": "年-01", "月": "-01",
+              "2020年1月p": "2020年1-01p", "2020年123月": "2020年123-01", "2020年\n月": "2020-0\n-01", None: None}
+    df = spark.createDataFrame([(k,) for k in labels], "period string")
+    assert {r[0]: r[1] for r in df.select("period", P.period_date_text("period")).collect()} == labels
+
+
 def test_compacted_store_is_read_as_it_is(spark, scratch):
     def rows(*values):
         at = dt.datetime(2021, 1, 1)
