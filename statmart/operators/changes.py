@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHANGE_KEY = ("mart_id", "item", "area", "unit", "middle_category", "middle_category_name", "date")
+#: Rows that one task compares, about.
+ROWS_PER_TASK = 500_000
 
 
 def mart_changes(versions: DataFrame, old: int = 1, new: int = 2) -> DataFrame:
     """Series months that differ between two versions of each mart.
 
-    Rows are counted per version before keys are compared, so repeated rows
-    cross the shuffle once.  NULLs are equal to each other.  A key is
+    Few rows repeat, so they are sent to their key first and counted there: tasks
+    that read files would hold nearly all their rows.  NULLs are equal to each other.  A key is
     ``added``, ``removed`` or ``changed``, with the rows and the sum of values
     that it had in both versions.
     """
     is_old, is_new = F.col("version") == old, F.col("version") == new
-    rows = versions.where(is_old | is_new).groupBy(*CHANGE_KEY, "large_category", "large_category_name", "value").agg(
+    parts = -(-versions.count() // ROWS_PER_TASK) or 1
+    sent = versions.where(is_old | is_new).repartition(parts, *CHANGE_KEY)
+    rows = sent.groupBy(*CHANGE_KEY, "large_category", "large_category_name", "value").agg(
         F.count_if(is_old).alias("n_old"), F.count_if(is_new).alias("n_new"))
 
     def total(n: str):

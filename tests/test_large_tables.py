@@ -103,6 +103,13 @@ def test_rows_sorted_by_name_are_spread_by_their_number(spark, monkeypatch):
     _sorted_in_parts(spark, monkeypatch, S.sort_by_division_name, "middle_category_name")
 
 
+def test_versions_are_counted_after_the_shuffle(spark):
+    versions = spark.createDataFrame([], "mart_id long, version int, date string, item string, area string, "
+                                     "large_category string, large_category_name string, middle_category long, "
+                                     "middle_category_name string, value long, unit string")
+    assert "Aggregate" not in _before_shuffle(CH.mart_changes(versions))
+
+
 def test_bodies_are_not_broadcast(spark, scratch):
     pairs = "array<struct<name:string,value:string>>"
     requests = spark.createDataFrame([(1, "t", "001", None, "http://api", [])], "request_id long, stats_id string, "
