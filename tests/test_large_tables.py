@@ -103,6 +103,15 @@ def test_rows_sorted_by_name_are_spread_by_their_number(spark, monkeypatch):
     _sorted_in_parts(spark, monkeypatch, S.sort_by_division_name, "middle_category_name")
 
 
+def test_sorted_parts_grow_before_there_are_too_many(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_SORT", 10)
+    monkeypatch.setattr(S, "PARTS_SENT_AT_ONCE", 4)
+    result = S.sort_by_division_name(S.build_classified(S.build_monthly(_records(spark))))
+    names = [r.middle_category_name for r in result.collect()]
+    assert result.rdd.getNumPartitions() == 4 and names == sorted(names) and len(names) == 60
+    assert [S.parts_to_sort(n) for n in (0, 1, 11, 160, 161, 401)] == [1, 1, 2, 4, 5, 11]
+
+
 def test_versions_are_counted_after_the_shuffle(spark):
     versions = spark.createDataFrame([], "mart_id long, version int, date string, item string, area string, "
                                      "large_category string, large_category_name string, middle_category long, "
