@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from statmart import context as CX
 from statmart.functions import periods as P
 from statmart.operators import changes as CH
+from statmart.operators import revisions as RV
 from statmart.operators import stages as S
 from statmart.plans import incremental as IR
 from statmart.plans import refresh as RF
@@ -112,6 +113,23 @@ def test_sorted_parts_grow_before_there_are_too_many(spark, monkeypatch):
     assert [S.parts_to_sort(n) for n in (0, 1, 11, 160, 161, 401)] == [1, 1, 2, 4, 5, 11]
 
 
+def test_tasks_that_read_many_rows_do_not_sort_them(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_SORT", 10)
+
+    def shuffles_and_early_sorts(keys):
+        rows = spark.range(0, 60, 1, 2).selectExpr(f"id % {keys} AS k", "id AS at", "id * 10 AS v")
+        latest = RV.latest_per_key(rows, ["k"], ["v"], ["at"])
+        seen = _plan(latest).count("Exchange"), _before_shuffle(latest).count("Sort")
+        assert sorted(r.v for r in latest.collect()) == [i * 10 for i in range(60 - keys, 60)]
+        return seen
+
+    assert shuffles_and_early_sorts(30) == (1, 1)
+    monkeypatch.setattr(RV, "ROWS_PER_READ", 29)
+    assert shuffles_and_early_sorts(30) == (1, 0)
+    # The many rows of a key are reduced in several tasks before they meet.
+    assert shuffles_and_early_sorts(2) == (2, 0)
+
+
 def test_versions_are_counted_after_the_shuffle(spark):
     versions = spark.createDataFrame([], "mart_id long, version int, date string, item string, area string, "
                                      "large_category string, large_category_name string, middle_category long, "
